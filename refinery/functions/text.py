@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -39,6 +41,11 @@ def is_blank(c: Column | str) -> Column:
     return col_of(c).rlike(BLANK_PATTERN)
 
 
+# Python workers unpickle UDFs; shipping this module by value means they need no
+# installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _normal_form(s: str | None) -> str | None:
     if s is None:
         return None

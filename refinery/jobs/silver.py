@@ -163,3 +163,48 @@ def gold_change_vs_history(spark: SparkSession, folder: str) -> DataFrame:
         cents_to_money(change).alias("change"),
         F.when(F.col("old_here").isNull(), "new").when(F.col("new_here").isNull(), "gone").otherwise("both").alias("kind"),
     )
+
+
+# DuckDB statements of what some of these reports return, over views named like the
+# tables. Numbers are read with the same pattern as parse_number; line totals round
+# half-up on the shortest decimal form of the product, as Spark's round does.
+_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+_CLEAN_FEED_SQL = f"""
+f AS (SELECT nullif(id, '') AS id, nullif(customer_name, '') AS customer_name, nullif(product, '') AS product,
+             nullif(amount, '') AS amount, nullif(quantity, '') AS quantity, nullif(status, '') AS status
+      FROM order_feed),
+o AS (SELECT id, trim(customer_name, ' ') AS customer_name, trim(product, ' ') AS product,
+             CASE WHEN regexp_matches(amount, '{_NUMBER}') THEN TRY_CAST(trim(amount, ' ') AS DOUBLE) END AS amount,
+             CASE WHEN regexp_matches(quantity, '{_NUMBER}')
+                  THEN TRY_CAST(trunc(TRY_CAST(trim(quantity, ' ') AS DOUBLE)) AS INTEGER) END AS quantity,
+             status
+      FROM f),
+c AS (SELECT id, customer_name, product, amount, quantity,
+             round(CAST(CAST(amount * quantity AS VARCHAR) AS DECIMAL(38, 12)), 2)::DOUBLE AS total_price, status
+      FROM o)"""
+
+ORDERS_CLEAN_SQL = f"""WITH {_CLEAN_FEED_SQL}
+SELECT id, customer_name, product, amount, quantity, total_price, status, '2026-07-01T00:00:00.000Z' AS processed_at FROM c"""
+
+SILVER_BUILD_SQL = f"""WITH {_CLEAN_FEED_SQL},
+k AS (SELECT trim(nullif(product, ''), ' ') AS product, nullif(category, '') AS category,
+             nullif(supplier, '') AS supplier FROM product_catalog)
+SELECT c.id, c.customer_name, c.product, coalesce(k.category, c.status, 'General') AS category,
+       coalesce(k.supplier, 'Unknown') AS supplier, c.amount, c.quantity, c.total_price, c.status,
+       '2026-07-01T00:00:00.000Z' AS processed_at
+FROM c LEFT JOIN k ON c.product = k.product"""
+
+CUSTOMER_SUMMARY_SQL = f"""WITH s AS ({SILVER_BUILD_SQL}),
+g AS (SELECT customer_name, count(id) AS total_orders, count(total_price) AS n,
+             sum(CAST(round(total_price * 100) AS BIGINT)) AS cents
+      FROM s GROUP BY customer_name)
+SELECT customer_name, total_orders, CAST(cents AS DOUBLE) / 100 AS total_spent,
+       CAST(sign(cents) * ((2 * abs(cents) + n) // nullif(2 * n, 0)) AS DOUBLE) / 100 AS avg_order_value,
+       '2026-07-01T00:00:00.000Z' AS last_updated
+FROM g"""
+
+STATUS_SUMMARY_SQL = f"""WITH s AS ({SILVER_BUILD_SQL})
+SELECT status, count(*) AS rows, count(id) AS orders,
+       CAST(sum(CAST(round(total_price * 100) AS BIGINT)) AS DOUBLE) / 100 AS total_value,
+       count(DISTINCT customer_name) AS customers
+FROM s GROUP BY status"""

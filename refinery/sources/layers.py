@@ -67,10 +67,15 @@ def write_table(df: DataFrame, path: str, format: str = "parquet") -> None:
     df.write.format(format).mode("overwrite").save(path)
 
 
-def read_silver(spark: SparkSession, path: str, schema: StructType = SILVER_SCHEMA) -> DataFrame:
+def read_silver(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Stored silver with status read from folder names as text, in silver column order.
 
-    A schema is always supplied, so partition values such as '01' or 'Completed '
-    come back as written, and a filter on status prunes folders.
+    The data columns keep the types stored in the files (an inferred id may be a
+    number); status is always read as text, so partition values such as '01' or
+    'Completed ' come back as written, and a filter on status prunes folders.
     """
-    return spark.read.schema(schema).parquet(path).select(*[F.col(c) for c in SILVER_COLUMNS if c in schema.fieldNames()])
+    if schema is None:
+        stored = spark.read.parquet(path).schema
+        schema = StructType([StructField(f.name, StringType()) if f.name == "status" else f for f in stored.fields])
+    names = schema.fieldNames()
+    return spark.read.schema(schema).parquet(path).select(*[F.col(c) for c in SILVER_COLUMNS if c in names])
