@@ -30,3 +30,13 @@ def test_gold_reads_only_needed_columns(spark, folder):
 def test_gold_aggregates_partially_before_the_shuffle(spark, folder):
     p = silver.customer_summary(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert "partial_count" in p and "partial_sum" in p
+
+
+def test_category_guess_meets_held_out_accuracy(spark, folder):
+    from refinery.jobs import catalog
+
+    model = catalog.category_model(spark, folder)
+    assert model.held_out_accuracy >= 0.85
+    guesses = catalog.category_guess(spark, folder)
+    cats = {r.category for r in spark.read.parquet(f"{folder}/product_catalog.parquet").select("category").distinct().collect()}
+    assert {r.predicted_category for r in guesses.collect()} <= cats
