@@ -7,10 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.functions.numbers import cents, cents_to_money, is_unreadable, line_total, parse_number, parse_whole
+from refinery.functions.numbers import NUMBER_PATTERN, cents, cents_to_money, is_unreadable, line_total, parse_number, parse_whole
 from refinery.functions.text import blank_to_null, is_blank, name_normal_form, trim_spaces
 from refinery.functions.times import utc_date
 from refinery.jobs import common
+from refinery.jobs.silver import clean_feed_sql
 from refinery.operators.clean import orders_clean as clean_feed
 from refinery.operators.enrich import catalog_clean
 from refinery.operators.jsonlines import key_sets, parse_lines
@@ -233,3 +234,21 @@ def customer_name_variants(spark: SparkSession, folder: str) -> DataFrame:
 def silver_upsert_by_id(spark: SparkSession, folder: str) -> DataFrame:
     """One current cleaned row per order id; later files replace earlier versions."""
     return latest_per_id(common.order_feed(spark, folder))
+
+
+# DuckDB statements of what two ingestion reports return; dates are UTC dates.
+DAILY_LANDED_REVENUE_SQL = f"""WITH {clean_feed_sql(("source_file", "landed_at"))}
+SELECT CAST(timezone('UTC', landed_at) AS DATE) AS landed_date, count(DISTINCT source_file) AS files,
+       count(*) AS rows, count(id) AS orders,
+       CAST(sum(CAST(round(total_price * 100) AS BIGINT)) AS DOUBLE) / 100 AS revenue
+FROM c GROUP BY 1"""
+
+FILE_LOAD_STATS_SQL = f"""WITH {clean_feed_sql(("source_file", "landed_at"))},
+r AS (SELECT source_file, min(landed_at) AS landed_at, count(*) AS rows, count(*) FILTER (WHERE id IS NULL) AS null_id,
+             CAST(sum(round(total_price * 100)) AS BIGINT) AS cents FROM c GROUP BY source_file),
+b AS (SELECT source_file,
+             count(*) FILTER (WHERE amount <> '' AND NOT regexp_matches(amount, '{NUMBER_PATTERN}')) AS bad_amount,
+             count(*) FILTER (WHERE quantity <> '' AND NOT regexp_matches(quantity, '{NUMBER_PATTERN}')) AS bad_quantity
+      FROM order_feed GROUP BY source_file)
+SELECT r.source_file, r.landed_at, r.rows, r.null_id, b.bad_amount, b.bad_quantity, CAST(r.cents AS DOUBLE) / 100 AS value
+FROM r JOIN b USING (source_file)"""

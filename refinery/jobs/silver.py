@@ -169,20 +169,29 @@ def gold_change_vs_history(spark: SparkSession, folder: str) -> DataFrame:
 # tables. Numbers are read with the same pattern as parse_number; line totals round
 # half-up on the shortest decimal form of the product, as Spark's round does.
 _NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
-_CLEAN_FEED_SQL = f"""
+
+
+def clean_feed_sql(extra: tuple[str, ...] = ()) -> str:
+    """The cleaning steps as DuckDB CTEs f, o, c over order_feed, carrying `extra`
+    raw columns through unchanged."""
+    more = "".join(f", {c}" for c in extra)
+    return f"""
 f AS (SELECT nullif(id, '') AS id, nullif(customer_name, '') AS customer_name, nullif(product, '') AS product,
-             nullif(amount, '') AS amount, nullif(quantity, '') AS quantity, nullif(status, '') AS status
+             nullif(amount, '') AS amount, nullif(quantity, '') AS quantity, nullif(status, '') AS status{more}
       FROM order_feed),
 o AS (SELECT id, trim(customer_name, ' ') AS customer_name, trim(product, ' ') AS product,
              CASE WHEN regexp_matches(amount, '{_NUMBER}') THEN TRY_CAST(trim(amount, ' ') AS DOUBLE) END AS amount,
              CASE WHEN regexp_matches(quantity, '{_NUMBER}')
                   THEN TRY_CAST(trunc(TRY_CAST(trim(quantity, ' ') AS DOUBLE)) AS INTEGER) END AS quantity,
-             status
+             status{more}
       FROM f),
 c AS (SELECT id, customer_name, product, amount, quantity,
-             round(CAST(CAST(amount * quantity AS VARCHAR) AS DECIMAL(38, 12)), 2)::DOUBLE AS total_price, status
+             round(CAST(CAST(amount * quantity AS VARCHAR) AS DECIMAL(38, 12)), 2)::DOUBLE AS total_price, status{more}
       FROM o)"""
 
+
+_CLEAN_FEED_SQL = clean_feed_sql()
+
 ORDERS_CLEAN_SQL = f"""WITH {_CLEAN_FEED_SQL}
 SELECT id, customer_name, product, amount, quantity, total_price, status, '2026-07-01T00:00:00.000Z' AS processed_at FROM c"""
 
@@ -208,3 +217,10 @@ SELECT status, count(*) AS rows, count(id) AS orders,
        CAST(sum(CAST(round(total_price * 100) AS BIGINT)) AS DOUBLE) / 100 AS total_value,
        count(DISTINCT customer_name) AS customers
 FROM s GROUP BY status"""
+
+SUPPLIER_REVENUE_SQL = f"""WITH s AS ({SILVER_BUILD_SQL})
+SELECT supplier, count(*) AS rows, count(id) AS orders,
+       CAST(sum(CAST(round(total_price * 100) AS BIGINT)) AS DOUBLE) / 100 AS revenue,
+       CAST(sum(quantity) AS BIGINT) AS units, count(DISTINCT product) AS products,
+       count(DISTINCT customer_name) AS customers
+FROM s GROUP BY supplier"""

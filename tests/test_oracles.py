@@ -1,16 +1,20 @@
 """Reports compared with their DuckDB statements over the sf0.01 tables."""
 
 import math
+from datetime import datetime, timezone
 
 import duckdb
 import pytest
 
-from refinery.jobs import silver
+from refinery.jobs import ingest, silver
 
 TABLES = ("order_feed", "product_catalog")
 
 
 def _norm(v):
+    if isinstance(v, datetime):
+        # PySpark returns naive local times, DuckDB aware UTC ones: compare instants.
+        return v.astimezone(timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
     return v
@@ -40,6 +44,9 @@ def con(folder):
         (silver.orders_clean, silver.ORDERS_CLEAN_SQL),
         (silver.customer_summary, silver.CUSTOMER_SUMMARY_SQL),
         (silver.status_summary, silver.STATUS_SUMMARY_SQL),
+        (silver.supplier_revenue, silver.SUPPLIER_REVENUE_SQL),
+        (ingest.daily_landed_revenue, ingest.DAILY_LANDED_REVENUE_SQL),
+        (ingest.file_load_stats, ingest.FILE_LOAD_STATS_SQL),
     ],
 )
 def test_query_matches_sql(spark, con, folder, query, sql):
