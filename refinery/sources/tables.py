@@ -41,6 +41,17 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows written once to the shared scratch folder and read back.
+
+    Later steps then read finished files: they neither recompute the rows nor depend
+    on the executors that made them.
+    """
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str | None:
     """The local file system path behind a file: URI or plain path, else None."""
     if path.startswith("file:"):
