@@ -26,3 +26,11 @@ def tokenizer_bytes(name: str, folder: str | None = None) -> bytes:
     that executors need no copy. `folder` defaults to the environment's TOKENIZER_DIR."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
         return f.read()
+
+
+def byte_characters() -> list[str]:
+    """How byte-level vocabularies write each byte: visible Latin-1 characters as themselves,
+    all others as characters from U+0100 on."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = iter(range(256, 512))
+    return [chr(b if b in visible else next(hidden)) for b in range(256)]

@@ -15,7 +15,11 @@ from refinery.llm.near_duplicates import near_duplicates
 from refinery.llm.quality_additive import fit_quality, quality_of
 from refinery.llm.sentence_pieces import decoded, encoded
 from refinery.llm.source_mixing import mixed
-from refinery.sources.tables import read_table
+from refinery.llm.token_archive import token_index, write_tokens
+from refinery.llm.token_counts import token_count
+from refinery.llm.vector_duplicates import linked_vectors
+from refinery.llm.vector_search import nearest_vectors
+from refinery.sources.tables import read_table, scratch_dir
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,3 +54,27 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text", encoded(F.col("text"), model).alias("piece_ids"))
     same = decoded(F.col("piece_ids"), model) == F.coalesce("text", F.lit(""))
     return docs.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", same.alias("round_trip"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes every document to compressed token files and reads their index back."""
+    path = scratch_dir(spark, "tokens")
+    write_tokens(read_table(spark, folder, "documents"), path, tokenizer_bytes("byte_bpe_50k.json"), end_id=2)
+    return token_index(spark, path).withColumnRenamed("key", "doc_id")
+
+
+def document_token_counts(spark: SparkSession, folder: str, limit: int = 2048) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of `limit` tokens."""
+    count = token_count(F.col("text"), tokenizer_bytes("word_bpe_49k.json"))
+    docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), count.alias("n_tokens"))
+    return docs.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def vector_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings that point in nearly the same direction."""
+    return linked_vectors(read_table(spark, folder, "embeddings"))
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    return nearest_vectors(read_table(spark, folder, "embeddings"), "key % 50 = 0")

@@ -15,21 +15,24 @@ from functools import lru_cache
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPACE = "▁"  # how pieces write a space
-#: Pieces hold a space only at their start and never a line feed, so texts are cut there.
-_STRETCH = re.compile(f"{SPACE}+[^{SPACE}\n]*|\n+|[^{SPACE}\n]+")
-#: So many segmentations of short stretches are remembered, which is 100 MB at most.
-_KNOWN, _KNOWN_CHARS = 1 << 19, 48
+#: Texts are cut before spaces, and where letters and other ASCII characters meet: no piece
+#: of the models in use reaches across such a place. Anything else stays in one stretch.
+_LETTER, _OTHER = r"[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F\u0370-\u052F]", r"[\x00-\x40\x5B-\x60\x7B-\x7F]"
+_STRETCH = re.compile(f"{SPACE}*(?:{_LETTER}++(?={_OTHER}|{SPACE}|$)|{_OTHER}++(?={_LETTER}|{SPACE}|$)|[^{SPACE}]+|$)")
+_ACROSS = re.compile(f"{_LETTER}{_OTHER}|{_OTHER}{_LETTER}|[^{SPACE}]{SPACE}")
+#: So many segmentations of short stretches are remembered, which takes 50 MB at most.
+_KNOWN, _KNOWN_CHARS = 1 << 18, 32
 
 
 class _Apart(dict):
     """Pairs of piece ids -> whether merging the characters of both ends in just these two
-    pieces. Filled as pairs come up; emptied when it holds a million."""
+    pieces. Filled as pairs come up; emptied when they take 50 MB."""
 
     def __init__(self, names: list[str], score: dict[str, float]):
         self.names, self.score = names, score
@@ -40,7 +43,7 @@ class _Apart(dict):
         while pairs := [(-self.score[m], i) for i in range(len(parts) - 1) if (m := parts[i] + parts[i + 1]) in self.score]:
             i = min(pairs)[1]
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
-        if len(self) >= 1_000_000:
+        if len(self) >= 1 << 18:
             self.clear()
         self[pair] = parts == ends
         return self[pair]
@@ -61,6 +64,8 @@ class PieceCodec:
         for i, name in enumerate(self.names):
             if not special[i]:
                 self.pieces.add_word(name, (len(name), i))
+                if _ACROSS.search(name):
+                    raise ValueError(f"pieces of this model cross the places where texts are cut: {name!r}")
         self.pieces.make_automaton()
         self.apart = _Apart(self.names, {name: lib.get_score(i) for i, name in enumerate(self.names) if not special[i]})
         self.known = lru_cache(_KNOWN)(self._segment)
@@ -95,7 +100,7 @@ class PieceCodec:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids; bytes that form no character become U+FFFD."""
-        return b"".join([self.raw[i] for i in ids]).decode("utf-8", "replace").removeprefix(" ")
+        return b"".join(map(self.raw.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
 
 
 @lru_cache(2)
@@ -107,9 +112,10 @@ def codec(model: bytes) -> PieceCodec:
 def encoded(text: Column, model: bytes) -> Column:
     """Each whole text as an array of piece ids; null counts as empty."""
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        return texts.map(codec(model).encode)
+    @F.arrow_udf("array<int>")
+    def encode(texts: pa.Array) -> pa.Array:
+        ids = [codec(model).encode(t.as_py()) for t in texts]
+        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)], dtype=np.int32), np.concatenate([np.zeros(0, np.int32), *ids]))
 
     return encode(text)
 
@@ -117,8 +123,8 @@ def encoded(text: Column, model: bytes) -> Column:
 def decoded(ids: Column, model: bytes) -> Column:
     """The text of each array of piece ids; null counts as no ids."""
 
-    @F.pandas_udf("string")
-    def decode(rows: pd.Series) -> pd.Series:
-        return rows.map(lambda ids: codec(model).decode(() if ids is None else ids))
+    @F.arrow_udf("string")
+    def decode(rows: pa.Array) -> pa.Array:
+        return pa.array((codec(model).decode(row.values.to_numpy(zero_copy_only=False) if row.is_valid else ()) for row in rows), pa.string())
 
     return decode(ids)
