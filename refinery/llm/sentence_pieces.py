@@ -117,7 +117,8 @@ def encoded(text: Column, model: bytes) -> Column:
         ids = [codec(model).encode(t.as_py()) for t in texts]
         return pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)], dtype=np.int32), np.concatenate([np.zeros(0, np.int32), *ids]))
 
-    return encode(text)
+    # Otherwise Spark would encode a text again for each use of its ids.
+    return encode.asNondeterministic()(text)
 
 
 def decoded(ids: Column, model: bytes) -> Column:
