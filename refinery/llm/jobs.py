@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from refinery.llm.common import fold, tokenizer_bytes
 from refinery.llm.language_mixture import fit_languages, language_of
 from refinery.llm.near_duplicates import near_duplicates
+from refinery.llm.page_text import fit_pages, main_text
 from refinery.llm.quality_additive import fit_quality, quality_of
 from refinery.llm.sentence_pieces import decoded, encoded
 from refinery.llm.source_mixing import mixed
@@ -78,3 +79,10 @@ def vector_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
     return nearest_vectors(read_table(spark, folder, "embeddings"), "key % 50 = 0")
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page, without menus, notices and the like."""
+    pages = read_table(spark, folder, "pages")
+    found = pages.select("page_id", "url", main_text(F.col("html"), fit_pages(pages)).alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
