@@ -152,26 +152,30 @@ def _similar(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series([check(a, b) for a, b in zip(left, right)])
 
 
-def _confirmed(candidates: DataFrame, texts: DataFrame) -> DataFrame | None:
-    """(node, component) over the candidates whose full sets are similar enough.
+def _confirmed(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+    """(class, component) over the candidates whose full sets are similar enough.
 
-    In each turn every group has its closest candidates checked, four times as many as
-    in the turn before. Candidates inside a group are dropped, until none is left.
+    In each turn every group has its closest candidates checked, 16 times as many as in the
+    turn before. Candidates inside a group are dropped, until none is left.
     """
-    left, links, groups, turn = stored(candidates.withColumns({"ga": F.col("a"), "gb": F.col("b")}), "candidates"), None, None, 0
     similar = F.pandas_udf(_similar, "boolean")
     side = lambda x: texts.select(F.col("key").alias(x), F.col("text").alias(f"text_{x}"))
+    groups = candidates.select(F.explode(F.array("a", "b")).alias("class")).distinct().withColumn("component", F.col("class"))
+    left, turn = candidates.withColumns({"ga": F.col("a"), "gb": F.col("b")}), 0
     while left.take(1):
-        share = F.pmod(F.xxhash64("a", "b"), F.lit(4**turn))
-        closest = left.withColumn("group", F.explode(F.array("ga", "gb"))).groupBy("group", share).agg(F.max(F.struct("trees", "a", "b")).alias("c"))
-        chosen = stored(closest.select("c.a", "c.b").distinct(), "chosen")
-        found = stored(chosen.join(side("a"), "a").join(side("b"), "b").filter(similar("text_a", "text_b")).select("a", "b"), "links")
-        links = found if links is None else links.union(found)
-        groups = linked_components(links)
-        left = left.select("a", "b", "trees").join(chosen, ["a", "b"], "left_anti")
-        for x in ("a", "b"):
-            left = left.join(groups.select(F.col("node").alias(x), F.col("component").alias(f"g{x}")), x, "left").withColumn(f"g{x}", F.coalesce(f"g{x}", x))
-        left = stored(left.filter("ga != gb"), "candidates")
+        share = F.pmod(F.xxhash64("a", "b"), F.lit(16**turn))
+        closest = left.withColumn("group", F.explode(F.array("ga", "gb"))).groupBy("group", share).agg(F.max(F.struct("trees", "a", "b", "ga", "gb")).alias("c"))
+        checked = closest.select("c.a", "c.b", "c.ga", "c.gb").distinct().join(side("a"), "a").join(side("b"), "b")
+        checked = stored(checked.select("a", "b", "ga", "gb", similar("text_a", "text_b").alias("similar")), "checked")
+        joined = stored(linked_components(checked.filter("similar"), "ga", "gb"), "joined")
+
+        def renamed(rows: DataFrame, name: str) -> DataFrame:
+            new = joined.select(F.col("node").alias(name), F.col("component").alias("new"))
+            return rows.join(new, name, "left").withColumn(name, F.coalesce("new", name)).drop("new")
+
+        groups = renamed(groups, "component")
+        left = renamed(renamed(left.join(checked.select("a", "b"), ["a", "b"], "left_anti"), "ga"), "gb").filter("ga != gb")
+        left = stored(left, "candidates")
         turn += 1
     return groups
 
@@ -193,12 +197,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     candidates = stored(_candidates(leaders), "pairs")
     wanted = candidates.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     texts = stored(source.join(wanted, "key", "left_semi"), "texts")
-    groups = _confirmed(candidates, texts)
     rows = signed.select("key", "n_shingles", "print_a", "print_b").join(classes, ["print_a", "print_b"], "left")
-    if groups is not None:
-        rows = rows.join(groups.withColumnRenamed("node", "class"), "class", "left")
-    else:
-        rows = rows.withColumn("component", F.lit(None).cast("long"))
+    rows = rows.join(_confirmed(candidates, texts), "class", "left")
     component = F.when(F.col("key").isNotNull(), F.coalesce("component", "class", "key"))
     return rows.select(F.col("key").alias(key), "n_shingles", component.alias("component_id")).withColumn("kept", F.coalesce(F.col("component_id") == F.col(key), F.lit(True)))
 
