@@ -54,10 +54,10 @@ def compress(ids: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
         owner[bucket[at]] = at
         first = owner[bucket[at]]
         at = at[(symbols[at] == symbols[first]) & (symbols[at + 1] == symbols[first + 1])]
-        # Of overlapping pairs, the more frequent one is replaced, or else the first.
-        rank = np.zeros(len(symbols) + 1, dtype=np.uint32)
-        rank[at + 1] = count[at]
-        at = at[(rank[at + 1] > rank[at]) & (rank[at + 1] >= rank[at + 2])]
+        # Of overlapping pairs, the more frequent one is replaced; in a run of one symbol, every other one.
+        rank = np.zeros(len(symbols) + 1, dtype=np.int64)
+        rank[at + 1] = (count[at].astype(np.int64) << _BUCKETS | bucket[at]) << 1 | (at & 1)
+        at = at[(rank[at + 1] > rank[at]) & (rank[at + 1] > rank[at + 2])]
         many = np.bincount(bucket[at], minlength=1 << _BUCKETS)
         at = at[many[bucket[at]] >= LEAST_COUNT // 2]
         used, number = np.unique(bucket[at], return_inverse=True)

@@ -73,8 +73,8 @@ def linked_vectors(df: DataFrame, key: str = "vec_id", vector: str = "embedding"
     reach = [(int(np.searchsorted(highs, lo - apart)), int(np.searchsorted(lows, hi + apart, side="right")) - 1) for lo, hi in zip(lows, highs)]
 
     def placed(batches):
-        for batch in batches:
-            own = np.searchsorted(edges, unit_rows(batch.column(1)) @ turn[:, 0], side="right") if batch.num_rows else []
+        for batch in filter(len, batches):
+            own = np.searchsorted(edges, unit_rows(batch.column(1)) @ turn[:, 0], side="right")
             near = [range(reach[t][0], reach[t][1] + 1) for t in own]
             rows = pa.array(np.repeat(np.arange(batch.num_rows), [len(n) for n in near]), pa.int64())
             other = np.array([u for n in near for u in n], dtype=np.int32)

@@ -78,7 +78,7 @@ def nearest_vectors(df: DataFrame, is_query: str, key: str = "vec_id", vector: s
     left, right = centroids(sample[:, :half], k), centroids(sample[:, half:], k)
 
     def indexed(batches):
-        for batch in batches:
+        for batch in filter(len, batches):
             x = unit_rows(batch.column(1))
             cells = [nearest_centroid(x[:, :half], left), nearest_centroid(x[:, half:], right)]
             yield pa.record_batch([*(pa.array(c.astype(np.int32)) for c in cells), *batch.columns], names=["i", "j", "key", "vector"])
@@ -93,7 +93,7 @@ def nearest_vectors(df: DataFrame, is_query: str, key: str = "vec_id", vector: s
     groups = max(1, -(-queries.count() // BLOCK_ROWS))
 
     def probing(batches):
-        for batch in batches:
+        for batch in filter(len, batches):
             x = unit_rows(batch.column(1))
             first, second = _distances(x[:, :half], left), _distances(x[:, half:], right)
             cells = np.array([nearest_cells(a, b, sizes, share * total) for a, b in zip(first, second)]).reshape(-1, len(left))

@@ -25,6 +25,8 @@ def unit_rows(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of equally long vectors as rows of length 1, in double precision."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
+    if not len(column):
+        return np.zeros((0, 0))
     x = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
     x = x / np.abs(x).max(axis=1, initial=0, keepdims=True)  # so that no square over- or underflows
     return x / np.linalg.norm(x, axis=1, keepdims=True)
