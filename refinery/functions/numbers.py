@@ -47,7 +47,7 @@ def line_total(amount: Column | str, quantity: Column | str, scale: int = 2) ->
 
 def cents(c: Column | str) -> Column:
     """A money double as exact integer cents (NaN and out-of-range give NULL)."""
-    return (col_of(c).try_cast(DecimalType(18, 2)) * F.lit(100)).cast("long")
+    return (col_of(c).try_cast(DecimalType(21, 2)) * F.lit(100)).try_cast("long")
 
 
 def cents_to_money(total_cents: Column | str) -> Column:
@@ -64,5 +64,5 @@ def average_cents(total_cents: Column | str, n: Column | str) -> Column:
     k = col_of(n).cast("long")
     num = F.abs(c) * 2 + k
     den = k * 2
-    whole = ((num - F.pmod(num, den)) / den).cast("long")
+    whole = F.call_function("div", num, F.nullif(den, F.lit(0)))
     return F.when(k > 0, cents_to_money(F.signum(c).cast("long") * whole))

@@ -1,39 +1,21 @@
-"""Connected components over a bipartite node-key graph, as iterated DataFrame joins.
-
-Nodes sharing a key are linked. Every node starts labelled with itself; each round
-every key takes the smallest label of its nodes and every node the smallest label of
-its keys. When a round changes no label, each node's label is the smallest node of
-its component. Each round is two aggregations with map-side combining, so a node
-with many keys or a key with many nodes never gathers its neighbours in one task.
-Rounds are checkpointed to the cluster's checkpoint folder to cut the lineage.
-"""
+"""Connected components of nodes that share keys, such as names that share order ids."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from refinery.sources.tables import checkpoint_root
+from refinery.operators.components import linked_components
+from refinery.sources.tables import stored
 
-MAX_ROUNDS = 100
 
+def connected_components(edges: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
+    """(node, key) pairs -> (node, component) with component the smallest node in it.
 
-def connected_components(edges: DataFrame, node: str = "node", key: str = "key", max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(node, key) pairs -> (node, component) with component the smallest node in it."""
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    e = edges.select(F.col(node).alias("node"), F.col(key).alias("key")).distinct().checkpoint()
-    labels = e.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        key_min = e.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = e.join(key_min, "key").groupBy("node").agg(F.min("key_label").alias("offer"))
-        updated = (
-            labels.join(offered, "node", "left")
-            .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("_moved"))
-            .checkpoint()
-        )
-        moved = updated.filter(F.col("_moved")).limit(1).count()
-        labels = updated.select("node", "label")
-        if moved == 0:
-            return labels.select(F.col("node").alias(node), F.col("label").alias("component"))
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    All nodes of a key are linked to its smallest one. Keys with a single node link nothing.
+    """
+    pairs = stored(edges.select(F.col(node).alias("node"), F.col(key).alias("key")).distinct(), "pairs")
+    shared = pairs.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).filter("first < last")
+    groups = linked_components(pairs.join(shared, "key").select("node", "first"), "node", "first")
+    nodes = pairs.select("node").distinct().join(groups, "node", "left")
+    return nodes.select(F.col("node").alias(node), F.coalesce("component", "node").alias("component"))
