@@ -35,6 +35,14 @@ def stamp(as_of: datetime | str | None = None) -> Column:
     return F.lit(stamp_text(as_of))
 
 
+def current_stamp() -> Column:
+    """The run stamp of the current query, or in a stream of the current micro-batch."""
+    now = F.current_timestamp()
+    millis = F.pmod(F.unix_millis(now), F.lit(MICROS_PER_DAY // 1000))
+    parts = [F.floor(millis / size) % count for size, count in ((3_600_000, 24), (60_000, 60), (1000, 60), (1, 1000))]
+    return F.concat(utc_date(now).cast("string"), F.format_string("T%02d:%02d:%02d.%03dZ", *parts))
+
+
 def utc_date(ts: Column | str) -> Column:
     """UTC calendar date of a timestamp, computed from epoch microseconds."""
     return F.date_from_unix_date(F.floor(F.unix_micros(col_of(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))

@@ -17,10 +17,13 @@ from refinery.operators.events import (
     admitted_arrivals,
     match_events,
     parse_events,
+    reply_body,
     validate_events,
 )
 from refinery.operators.jsonlines import parse_lines
 from refinery.operators.stats import ceil_fraction, exact_quantiles
+from refinery.sources.files import is_data_file_name
+from refinery.sources.tables import read_table, stored
 
 
 def arrival_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,6 +31,12 @@ def arrival_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return validate_events(common.arrivals(spark, folder)).select(*VERDICT_COLUMNS)
 
 
+def arrival_replies(spark: SparkSession, folder: str) -> DataFrame:
+    """The validator's reply to every arrival event, recorded before anything is loaded."""
+    verdicts = validate_events(common.arrivals(spark, folder))
+    return stored(verdicts.select("event_id", "received_at", "status_code", reply_body().alias("body")), "replies")
+
+
 def arrival_rule_match(spark: SparkSession, folder: str, bucket: str = INGEST_BUCKET, prefix: str | None = RAW_PREFIX) -> DataFrame:
     """Arrivals the ingest trigger rule admits."""
     return match_events(common.arrivals(spark, folder), bucket, prefix).select("event_id", "received_at", "bucket", "object_key")
@@ -96,6 +105,24 @@ def arrival_reconciliation(spark: SparkSession, folder: str, bucket: str = INGES
     )
 
 
+def landed_size_check(spark: SparkSession, folder: str, bucket: str = INGEST_BUCKET) -> DataFrame:
+    """Announced against stored object sizes: cut-off, changed, missing and unannounced files."""
+    events = admitted_arrivals(common.arrivals(spark, folder), bucket).groupBy("object_key").agg(F.max(F.struct("received_at", "size_bytes")).alias("event"))
+    objects = read_table(spark, folder, "bucket_listing").filter(is_data_file_name("object_key"))
+    objects = objects.groupBy("object_key").agg(F.max(F.struct("last_modified", "size_bytes")).alias("object"))
+    announced, landed = F.col("event.size_bytes"), F.col("object.size_bytes")
+    outcome = (
+        F.when(F.col("object").isNull(), "missing")
+        .when(F.col("event").isNull(), "unannounced")
+        .when(announced.isNull(), "unknown")
+        .when(landed < announced, "short")
+        .when(landed > announced, "long")
+        .otherwise("same")
+    )
+    sides = events.join(objects, "object_key", "full_outer")
+    return sides.select("object_key", announced.alias("announced_bytes"), landed.alias("landed_bytes"), F.col("object.last_modified"), outcome.alias("outcome"))
+
+
 def admitted_sources(spark: SparkSession, folder: str, bucket: str = INGEST_BUCKET) -> DataFrame:
     """Landed files that at least one admitted arrival announced (one row per file)."""
     rec = arrival_reconciliation(spark, folder, bucket)

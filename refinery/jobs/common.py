@@ -53,9 +53,3 @@ def legacy_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "object_arrivals")
-
-
-def trimmed_nonempty(c: str):
-    """Outer-space-trimmed text, NULL and empty dropped by the caller's filter."""
-    t = F.trim(F.col(c))
-    return t

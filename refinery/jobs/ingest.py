@@ -12,6 +12,7 @@ from refinery.functions.text import blank_to_null, is_blank, name_normal_form, t
 from refinery.functions.times import utc_date
 from refinery.jobs import common
 from refinery.jobs.silver import clean_feed_sql
+from refinery.operators.clean import clean_orders
 from refinery.operators.clean import orders_clean as clean_feed
 from refinery.operators.enrich import catalog_clean
 from refinery.operators.jsonlines import key_sets, parse_lines
@@ -252,3 +253,25 @@ b AS (SELECT source_file,
       FROM order_feed GROUP BY source_file)
 SELECT r.source_file, r.landed_at, r.rows, r.null_id, b.bad_amount, b.bad_quantity, CAST(r.cents AS DOUBLE) / 100 AS value
 FROM r JOIN b USING (source_file)"""
+
+
+def reuploaded_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Order files with the same set of lines as an earlier file, whose orders count twice.
+
+    A file's content is compared by two hashes over its distinct lines, which combine in
+    any order, so no file's lines are gathered in one place.
+    """
+    columns = [F.col(c) for c in (*common.ORDER_TEXT_COLUMNS, "channel")]
+    line = lambda seed: F.xxhash64(F.lit(seed), *columns, *[c.isNull() for c in columns])
+    feed = common.order_feed(spark, folder).withColumns({"line_a": line(1), "line_b": line(2)})
+    rows = clean_orders(feed, common.REPORT_AS_OF, keep=("source_file", "landed_at", "line_a", "line_b"))
+    lines = rows.groupBy("source_file", "line_a", "line_b").agg(F.count("*").alias("rows"), F.min("landed_at").alias("landed_at"), F.sum(cents("total_price")).alias("value"))
+    files = lines.groupBy("source_file").agg(
+        F.struct(F.count("*").alias("lines"), F.bit_xor("line_a").alias("a"), F.bit_xor("line_b").alias("b")).alias("content"),
+        F.min("landed_at").alias("landed_at"),
+        F.sum("rows").alias("rows"),
+        F.sum("value").alias("value"),
+    )
+    originals = files.groupBy("content").agg(F.min(F.struct("landed_at", "source_file")).alias("first"))
+    copies = files.join(originals, "content").filter(F.col("source_file") != F.col("first.source_file"))
+    return copies.select("source_file", F.col("first.source_file").alias("original_file"), "landed_at", "rows", cents_to_money("value").alias("value"))

@@ -15,6 +15,7 @@ from refinery.functions.times import utc_month
 from refinery.jobs import common
 from refinery.operators.clean import clean_orders, legacy_typed, orders_clean as clean_feed
 from refinery.operators.enrich import catalog_clean as clean_catalog
+from refinery.operators.enrich import enrich
 from refinery.operators.jsonlines import json_orders
 from refinery.operators.summary import customer_summary as summarise_customers
 from refinery.operators.summary import spend_summary
@@ -224,3 +225,19 @@ SELECT supplier, count(*) AS rows, count(id) AS orders,
        CAST(sum(quantity) AS BIGINT) AS units, count(DISTINCT product) AS products,
        count(DISTINCT customer_name) AS customers
 FROM s GROUP BY supplier"""
+
+
+def supplier_margin(spark: SparkSession, folder: str) -> DataFrame:
+    """Order value less the catalog's unit costs per supplier, with the rows sold at a loss.
+
+    Only rows with a line total and a unit cost count. A refund returns the goods, so its
+    cost is negative too.
+    """
+    rows = enrich(common.cleaned_feed(spark, folder), common.catalog(spark, folder), carry=("unit_cost",))
+    cost = cents(F.round(F.col("unit_cost") * F.col("quantity"), 2)) * F.when(F.col("amount") < 0, -1).otherwise(1)
+    costed = rows.select("supplier", cents("total_price").alias("value"), cost.alias("cost")).dropna(subset=["value", "cost"])
+    sums = costed.groupBy("supplier").agg(
+        F.count("*").alias("costed_rows"), F.sum("value").alias("value"), F.sum("cost").alias("cost"), F.count_if((F.col("value") > 0) & (F.col("value") < F.col("cost"))).alias("loss_rows")
+    )
+    money = [cents_to_money(c).alias(name) for name, c in (("revenue", F.col("value")), ("cost", F.col("cost")), ("margin", F.col("value") - F.col("cost")))]
+    return sums.select("supplier", "costed_rows", *money, "loss_rows")

@@ -69,6 +69,15 @@ def resolve_order_columns(df: DataFrame) -> dict[str, str | None]:
     }
 
 
+def standard_columns(raw: DataFrame) -> DataFrame:
+    """The raw rows under the standard order columns, with this header's fallbacks applied.
+
+    Exports with different headers can then be combined without losing what each of them lacks.
+    """
+    defaults = {"amount": DEFAULT_AMOUNT, "quantity": DEFAULT_QUANTITY, "status": DEFAULT_STATUS}
+    return raw.select(*[(F.col(f"`{name}`") if name else F.lit(defaults[field])).alias(field) for field, name in resolve_order_columns(raw).items()])
+
+
 def clean_orders(raw: DataFrame, as_of: datetime | str | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Raw export rows -> typed order rows (one row per input row, extra columns dropped).
 

@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import math
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.sources.files import _fs, list_data_files, total_bytes
+from refinery.sources.files import _fs, literal_path, total_bytes
 
 DEFAULT_TARGET_BYTES = 134_217_728
 RANGE_INDEX = "_file_ranges"
@@ -95,7 +96,7 @@ def files_holding(spark: SparkSession, path: str, key: str | None) -> list[str]:
         return []
     idx = spark.read.parquet(f"{path.rstrip('/')}/{RANGE_INDEX}")
     hits = idx.filter((F.col("min_key") <= F.lit(key)) & (F.col("max_key") >= F.lit(key))).select("file_path")
-    return [r.file_path for r in hits.collect()]
+    return [unquote(r.file_path) for r in hits.collect()]  # the column holds URIs
 
 
 def lookup(spark: SparkSession, path: str, by: str, key: str | None) -> DataFrame:
@@ -105,8 +106,4 @@ def lookup(spark: SparkSession, path: str, by: str, key: str | None) -> DataFram
     files = files_holding(spark, path, key)
     if not files:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*files).filter(F.col(by) == F.lit(key))
-
-
-def data_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
-    return list_data_files(spark, path)
+    return spark.read.schema(schema).parquet(*map(literal_path, files)).filter(F.col(by) == F.lit(key))

@@ -24,13 +24,13 @@ def test_compact_refuses_to_overwrite_its_input(spark, workdir):
 def test_clustered_files_have_disjoint_ranges_and_lookup_reads_one(spark, workdir):
     names = [f"name-{i:04d}" for i in range(400)] + [None]
     df = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "customer_name string, v long").repartition(9)
-    layout.write_clustered(spark, df, f"{workdir}/gold", "customer_name", target_bytes=1500)
-    idx = spark.read.parquet(f"{workdir}/gold/{layout.RANGE_INDEX}").orderBy("min_key").collect()
+    layout.write_clustered(spark, df, f"{workdir}/my gold %20", "customer_name", target_bytes=1500)
+    idx = spark.read.parquet(f"{workdir}/my gold %20/{layout.RANGE_INDEX}").orderBy("min_key").collect()
     assert len(idx) > 1
     ranges = [(r.min_key, r.max_key) for r in idx if r.min_key is not None]
     assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
-    assert len(layout.files_holding(spark, f"{workdir}/gold", "name-0123")) == 1
-    assert [r.v for r in layout.lookup(spark, f"{workdir}/gold", "customer_name", "name-0123").collect()] == [123]
-    assert layout.lookup(spark, f"{workdir}/gold", "customer_name", "absent").count() == 0
-    assert layout.lookup(spark, f"{workdir}/gold", "customer_name", None).count() == 0
-    assert not any(n.startswith("gold.__staging") for n in os.listdir(workdir))
+    assert len(layout.files_holding(spark, f"{workdir}/my gold %20", "name-0123")) == 1
+    assert [r.v for r in layout.lookup(spark, f"{workdir}/my gold %20", "customer_name", "name-0123").collect()] == [123]
+    assert layout.lookup(spark, f"{workdir}/my gold %20", "customer_name", "absent").count() == 0
+    assert layout.lookup(spark, f"{workdir}/my gold %20", "customer_name", None).count() == 0
+    assert not any(".__staging" in n for n in os.listdir(workdir))
