@@ -3,7 +3,8 @@
 Each document gets several signatures, one per tree. A tree is just all documents sorted
 by one signature; documents next to each other share the longest prefix with each other,
 however crowded their region is, so neighbours with a long enough common prefix are
-candidates. Candidates are confirmed on their full shingle sets, the closest first. Once
+candidates. Those whose whole signatures show that they can be similar are confirmed on
+their full shingle sets, the closest first. Once
 confirmed links join two groups, other candidates between them have nothing to add.
 """
 
@@ -17,7 +18,7 @@ import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from refinery.operators.components import linked_components
@@ -31,6 +32,9 @@ SIMILAR_PERCENT = 75
 TREES, HEAD, TAIL = 24, 3, 4
 #: A document is compared with so many rows before and after it in each order.
 REACH = 3
+#: The share of equal minima estimates the similarity of two documents. Pairs below this share
+#: are not compared in full: at 75 % similarity it lies six standard errors under the mean.
+LIKELY_SHARE = 0.55
 _rng = np.random.default_rng(5)
 _FACTOR = _rng.integers(1, 1 << 32, TREES * (HEAD + TAIL), dtype=np.uint32) | np.uint32(1)
 _OFFSET = _rng.integers(0, 1 << 32, TREES * (HEAD + TAIL), dtype=np.uint32)
@@ -123,7 +127,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _candidates(signed: DataFrame) -> DataFrame:
-    """(a, b, trees): documents that are close to each other in so many of the sorted orders."""
+    """(a, b): documents that are close to each other in one of the sorted orders."""
     trees = F.posexplode(F.arrays_zip("heads", "tails")).alias("tree", "s")
     order = ["tree", "head", "tail", "key"]
     rows = signed.select("key", trees).select("tree", F.col("s.heads").alias("head"), F.col("s.tails").alias("tail"), "key")
@@ -134,8 +138,22 @@ def _candidates(signed: DataFrame) -> DataFrame:
         before = lambda c: F.lag(c, gap).over(Window.orderBy("place"))
         near = (before("tree") == F.col("tree")) & (before("head") == F.col("head"))
         pairs = pairs.union(found.filter("b is null").select("a", before("a").alias("b"), near.alias("near")).filter("near").select("a", "b"))
-    pairs = pairs.filter("a != b")
-    return pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.count("*").alias("trees"))
+    return pairs.filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _equal_minima(x: Column, y: Column, count: int) -> Column:
+    """How many minima are equal in two arrays that hold `count` of them in each number."""
+    equal = lambda u, v: sum((F.shiftright(u.bitwiseXOR(v), 16 * i).bitwiseAND(F.lit(0xFFFF)) == 0).cast("int") for i in range(count))
+    return F.aggregate(F.zip_with(x, y, equal), F.lit(0), lambda total, n: total + n)
+
+
+def _likely(pairs: DataFrame, signed: DataFrame) -> DataFrame:
+    """(a, b, equal): the pairs whose signatures have enough equal minima, and how many."""
+    side = lambda x: signed.select(F.col("key").alias(x), F.struct("heads", "tails").alias(f"sign_{x}"))
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    heads = _equal_minima(F.col("sign_a.heads"), F.col("sign_b.heads"), HEAD)
+    tails = _equal_minima(F.col("sign_a.tails"), F.col("sign_b.tails"), TAIL)
+    return both.select("a", "b", (heads + tails).alias("equal")).filter(F.col("equal") >= LIKELY_SHARE * TREES * (HEAD + TAIL))
 
 
 @lru_cache(64)
@@ -159,13 +177,16 @@ def _confirmed(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     turn before. Candidates inside a group are dropped, until none is left.
     """
     similar = F.pandas_udf(_similar, "boolean")
-    side = lambda x: texts.select(F.col("key").alias(x), F.col("text").alias(f"text_{x}"))
     groups = candidates.select(F.explode(F.array("a", "b")).alias("class")).distinct().withColumn("component", F.col("class"))
     left, turn = candidates.withColumns({"ga": F.col("a"), "gb": F.col("b")}), 0
     while left.take(1):
         share = F.pmod(F.xxhash64("a", "b"), F.lit(16**turn))
-        closest = left.withColumn("group", F.explode(F.array("ga", "gb"))).groupBy("group", share).agg(F.max(F.struct("trees", "a", "b", "ga", "gb")).alias("c"))
-        checked = closest.select("c.a", "c.b", "c.ga", "c.gb").distinct().join(side("a"), "a").join(side("b"), "b")
+        closest = left.withColumn("group", F.explode(F.array("ga", "gb"))).groupBy("group", share).agg(F.max(F.struct("equal", "a", "b", "ga", "gb")).alias("c"))
+        # Stored first, so that the planner knows their size and need not shuffle all texts.
+        closest = stored(closest.select("c.a", "c.b", "c.ga", "c.gb").distinct(), "closest")
+        left_texts = closest.join(texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
+        right_texts = closest.select("a", "b").join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
+        checked = left_texts.join(right_texts, ["a", "b"])
         checked = stored(checked.select("a", "b", "ga", "gb", similar("text_a", "text_b").alias("similar")), "checked")
         joined = stored(linked_components(checked.filter("similar"), "ga", "gb"), "joined")
 
@@ -193,9 +214,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     signed = stored(source.mapInArrow(_sign, _SIGNED), "signatures")
     # Documents with equal sets are one class, for which its smallest key stands.
     classes = stored(signed.filter("key is not null and print_a is not null").groupBy("print_a", "print_b").agg(F.min("key").alias("class")), "classes")
-    leaders = signed.join(classes.select(F.col("class").alias("key")).distinct(), "key", "left_semi").filter("print_a is not null")
-    candidates = stored(_candidates(leaders), "pairs")
-    wanted = candidates.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    leaders = signed.join(classes.select(F.col("class").alias("key")), "key", "left_semi").filter("print_a is not null")
+    candidates = stored(_likely(stored(_candidates(leaders), "pairs"), leaders), "likely-pairs")
+    wanted = stored(candidates.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "wanted")
     texts = stored(source.join(wanted, "key", "left_semi"), "texts")
     rows = signed.select("key", "n_shingles", "print_a", "print_b").join(classes, ["print_a", "print_b"], "left")
     rows = rows.join(_confirmed(candidates, texts), "class", "left")
