@@ -130,7 +130,7 @@ def catalog_orphans(spark: SparkSession, folder: str) -> DataFrame:
     feed = _trimmed_products(common.order_feed(spark, folder))
     legacy = _trimmed_products(common.legacy_feed(spark, folder))
     js = parse_lines(common.json_lines(spark, folder), keep=())
-    js_products = js.filter(F.col("corrupt_record").isNull() & F.col("product").isNotNull()).select("product")
+    js_products = _trimmed_products(js.filter(F.col("corrupt_record").isNull()))
     ordered = feed.unionByName(legacy).unionByName(js_products).distinct()
     cat = catalog_clean(common.catalog(spark, folder)).filter(F.col("product").isNotNull())
     per_key = cat.groupBy("product").agg(F.count(F.lit(1)).alias("catalog_rows"))
