@@ -66,3 +66,12 @@ def test_arrival_replies_are_ascii_json(spark, workdir, table):
     got = {r.event_id: (r.status_code, r.body) for r in arrivals.arrival_replies(spark, workdir).collect()}
     reply = lambda key: json.dumps({"status": "VALIDATED", "bucket": None, "key": key}).replace("\x7f", "\\u007f")
     assert got == {0: (200, reply(keys[0])), 1: (200, reply(keys[1])), 2: (400, '{"status": "REJECTED", "reason": "Unsupported file extension"}'), 3: (500, None)}
+
+
+def test_catalog_orphans(spark, workdir, table):
+    table("order_feed", [order(" Lamp ", "1", "1")], FEED)
+    table("order_feed_legacy", [("Pen",), (None,)], "product string")
+    table("order_json_lines", [('{"product": " Cup "}', "j.json", DAY[0]), ('{"product": "Rug"', "j.json", DAY[0])], "line string, source_file string, landed_at timestamp")
+    catalog = [("Lamp", 1.0), ("Pen", 1.0), ("Cup", 1.0), ("Rug", 1.0), (" Rug", 2.0), ("lamp", 1.0), (None, 1.0)]
+    table("product_catalog", [(p, None, None, c) for p, c in catalog], "product string, category string, supplier string, unit_cost double")
+    assert {tuple(r) for r in ingest.catalog_orphans(spark, workdir).collect()} == {("Rug", 2), ("lamp", 1)}
