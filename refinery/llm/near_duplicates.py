@@ -6,11 +6,15 @@ however crowded their region is, so neighbours with a long enough common prefix
 candidates. Those whose whole signatures show that they can be similar are confirmed on
 their full shingle sets, the closest first. Once
 confirmed links join two groups, other candidates between them have nothing to add.
+
+Neighbours are not enough where many documents agree on a prefix: an original with many
+copies, each edited in its own way, is next to a few of them only. So wherever documents
+of several groups still have a prefix in common, all their signatures are compared.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -30,8 +34,12 @@ SIMILAR_PERCENT = 75
 
 #: Trees, and 16-bit minima per signature: three must agree, four more order the neighbours.
 TREES, HEAD, TAIL = 24, 3, 4
-#: A document is compared with so many rows before and after it in each order.
+#: A document is first compared with so many rows before and after it in each order.
 REACH = 3
+#: Longer runs of equal heads are compared in blocks of about so many rows.
+BLOCK_ROWS = 512
+#: Candidates that a row of a block puts forward in each turn, the closest first; None stands for all.
+PUT_FORWARD = (4, None)
 #: The share of equal minima estimates the similarity of two documents. Pairs below this share
 #: are not compared in full: at 75 % similarity it lies six standard errors under the mean.
 LIKELY_SHARE = 0.55
@@ -156,6 +164,66 @@ def _likely(pairs: DataFrame, signed: DataFrame) -> DataFrame:
     return both.select("a", "b", (heads + tails).alias("equal")).filter(F.col("equal") >= LIKELY_SHARE * TREES * (HEAD + TAIL))
 
 
+def _crowded(leaders: DataFrame) -> DataFrame:
+    """(tree, head, key): rows whose head is equal in more documents than neighbours cover."""
+    rows = leaders.select("key", F.posexplode("heads").alias("tree", "head"))
+    crowds = rows.groupBy("tree", "head").count().filter(F.col("count") > REACH)
+    return rows.join(crowds, ["tree", "head"], "left_semi")
+
+
+_FOUND = "a long, b long, ga long, gb long, equal int, more boolean"
+
+
+def _closest(most: int | None) -> Callable[[pa.Table], pa.Table]:
+    """A function from the rows of two blocks i and j to likely pairs of different groups between them.
+
+    A pair is returned when it is among the `most` closest of either row. `more` tells
+    whether others were left for later.
+    """
+
+    def rank(row: np.ndarray, equal: np.ndarray) -> np.ndarray:
+        order, place = np.lexsort((-equal, row)), np.empty(len(row), dtype=np.int64)
+        place[order] = np.arange(len(row)) - np.searchsorted(row[order], row[order])
+        return place
+
+    def pairs(rows: pa.Table) -> pa.Table:
+        key, group, block, i, j = (rows[c].to_numpy() for c in ("key", "component", "block", "i", "j"))
+        minima = rows["minima"].combine_chunks().flatten().to_numpy().view(np.uint16).reshape(len(key), -1)
+        x, y = np.flatnonzero(block == i), np.flatnonzero(block == j)
+        equal = np.zeros((len(x), len(y)), dtype=np.int16)
+        for u, v in zip(minima[x].T, minima[y].T):
+            equal += u[:, None] == v
+        equal -= TREES * (8 - HEAD - TAIL)  # the unused bits of each number
+        u, v = np.nonzero((equal >= LIKELY_SHARE * TREES * (HEAD + TAIL)) & (group[x][:, None] != group[y]))
+        equal = equal[u, v]
+        near = np.ones(len(u), dtype=bool) if most is None else (rank(u, equal) < most) | (rank(v, equal) < most)
+        u, v = x[u[near]], y[v[near]]
+        a, b = np.where(key[u] < key[v], (u, v), (v, u))
+        more = np.full(len(a), not near.all())
+        return pa.table({"a": key[a], "b": key[b], "ga": group[a], "gb": group[b], "equal": equal[near].astype(np.int32), "more": more})
+
+    return pairs
+
+
+def _across(crowded: DataFrame, leaders: DataFrame, groups: DataFrame, most: int | None) -> DataFrame:
+    """_FOUND: likely pairs of documents that have a head in common and are in different groups.
+
+    The largest group of a run is compared with the others only, not with itself.
+    """
+    rows = crowded.join(groups.withColumnRenamed("class", "key"), "key")
+    sizes = rows.groupBy("tree", "head", "component").agg(F.count("*").alias("n"))
+    runs = sizes.groupBy("tree", "head").agg(F.sum("n").alias("size"), F.max(F.struct("n", "component")).alias("main")).filter("main.n < size")
+    blocks = lambda n: F.ceil(n / BLOCK_ROWS)
+    runs = runs.select("tree", "head", F.col("main.component").alias("main"), blocks(F.col("main.n")).alias("own"), blocks(F.col("size") - F.col("main.n")).alias("others"))
+    inside, part = F.col("component") == F.col("main"), lambda n: F.pmod(F.xxhash64("key"), F.col(n))
+    dealt = rows.join(runs, ["tree", "head"]).withColumn("block", F.when(inside, F.col("others") + part("own")).otherwise(part("others")))
+    last = F.when(inside, F.col("others")).otherwise(F.col("others") + F.col("own")) - 1
+    dealt = dealt.withColumn("partner", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    dealt = dealt.select("tree", "head", F.least("block", "partner").alias("i"), F.greatest("block", "partner").alias("j"), "block", "key", "component")
+    signed = dealt.join(leaders.select("key", F.concat("heads", "tails").alias("minima")), "key")
+    return signed.groupBy("tree", "head", "i", "j").applyInArrow(_closest(most), _FOUND)
+
+
 @lru_cache(64)
 def _known_shingles(text: str) -> np.ndarray:
     return shingles(text)
@@ -170,15 +238,18 @@ def _similar(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series([check(a, b) for a, b in zip(left, right)])
 
 
-def _confirmed(candidates: DataFrame, texts: DataFrame) -> DataFrame:
-    """(class, component) over the candidates whose full sets are similar enough.
+def _confirmed(candidates: DataFrame, source: DataFrame, groups: DataFrame) -> DataFrame:
+    """The groups (class, component), joined where the full sets of candidates are similar enough.
+
+    Candidates are (a, b, ga, gb, equal), ga and gb being the groups of a and b.
 
     In each turn every group has its closest candidates checked, 16 times as many as in the
     turn before. Candidates inside a group are dropped, until none is left.
     """
     similar = F.pandas_udf(_similar, "boolean")
-    groups = candidates.select(F.explode(F.array("a", "b")).alias("class")).distinct().withColumn("component", F.col("class"))
-    left, turn = candidates.withColumns({"ga": F.col("a"), "gb": F.col("b")}), 0
+    wanted = stored(candidates.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "wanted")
+    texts = stored(source.join(wanted, "key", "left_semi"), "texts")
+    left, turn = candidates, 0
     while left.take(1):
         share = F.pmod(F.xxhash64("a", "b"), F.lit(16**turn))
         closest = left.withColumn("group", F.explode(F.array("ga", "gb"))).groupBy("group", share).agg(F.max(F.struct("equal", "a", "b", "ga", "gb")).alias("c"))
@@ -198,7 +269,7 @@ def _confirmed(candidates: DataFrame, texts: DataFrame) -> DataFrame:
         left = renamed(renamed(left.join(checked.select("a", "b"), ["a", "b"], "left_anti"), "ga"), "gb").filter("ga != gb")
         left = stored(left, "candidates")
         turn += 1
-    return groups
+    return stored(groups, "groups")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -216,10 +287,20 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     classes = stored(signed.filter("key is not null and print_a is not null").groupBy("print_a", "print_b").agg(F.min("key").alias("class")), "classes")
     leaders = signed.join(classes.select(F.col("class").alias("key")), "key", "left_semi").filter("print_a is not null")
     candidates = stored(_likely(stored(_candidates(leaders), "pairs"), leaders), "likely-pairs")
-    wanted = stored(candidates.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "wanted")
-    texts = stored(source.join(wanted, "key", "left_semi"), "texts")
+    groups = classes.select("class", F.col("class").alias("component"))
+    groups = _confirmed(candidates.withColumns({"ga": F.col("a"), "gb": F.col("b")}), source, groups)
+    crowded, known = stored(_crowded(leaders), "crowded"), candidates.select("a", "b")
+    for most in PUT_FORWARD:
+        found = stored(_across(crowded, leaders, groups, most), "found")
+        if not found.take(1):
+            break
+        # Pairs known from before that are still in different groups have failed the full comparison.
+        fresh = stored(found.drop("more").distinct().join(known, ["a", "b"], "left_anti"), "fresh")
+        groups, known = _confirmed(fresh, source, groups), known.union(found.select("a", "b"))
+        if not found.filter("more").take(1):
+            break
     rows = signed.select("key", "n_shingles", "print_a", "print_b").join(classes, ["print_a", "print_b"], "left")
-    rows = rows.join(_confirmed(candidates, texts), "class", "left")
+    rows = rows.join(groups, "class", "left")
     component = F.when(F.col("key").isNotNull(), F.coalesce("component", "class", "key"))
     return rows.select(F.col("key").alias(key), "n_shingles", component.alias("component_id")).withColumn("kept", F.coalesce(F.col("component_id") == F.col(key), F.lit(True)))
 

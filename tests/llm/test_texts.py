@@ -78,6 +78,20 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == sorted(set(root)) and kept.columns == ["doc_id", "text", "kept"]
 
 
+def test_an_original_is_linked_with_all_its_copies(spark):
+    rng, words = random.Random(8), [f"w{i}" for i in range(5000)]
+    texts = [rng.choices(words, k=200)]
+    for _ in range(1000):  # similar to the original, but not to each other
+        copy = list(texts[0])
+        for i in rng.sample(range(200), 5):
+            copy[i] = rng.choice(words)
+        texts.append(copy)
+    sets = [set(shingles(" ".join(t)).tolist()) for t in texts]
+    linked = {i for i, s in enumerate(sets) if 100 * len(s & sets[0]) >= 75 * len(s | sets[0])}
+    found = near_duplicates(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")).collect()
+    assert len(linked) > 900 and linked <= {r.doc_id for r in found if r.component_id == 0}
+
+
 def test_languages_of_mixed_and_empty_texts(spark, documents):
     one, two = "the house and the garden with a green door ", "la maison et le jardin avec une porte verte "
     model = fit_languages(spark.createDataFrame([(one * 20, "en"), (two * 20, "fr"), (None, "fr"), (one, None)], "text string, lang string"))
