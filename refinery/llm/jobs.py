@@ -14,10 +14,12 @@ from refinery.llm.language_mixture import fit_languages, language_of
 from refinery.llm.near_duplicates import near_duplicates
 from refinery.llm.page_text import fit_pages, main_text
 from refinery.llm.quality_additive import fit_quality, quality_of
+from refinery.llm.ranked_search import best_documents
 from refinery.llm.sentence_pieces import decoded, encoded
 from refinery.llm.source_mixing import mixed
 from refinery.llm.token_archive import token_index, write_tokens
 from refinery.llm.token_counts import token_count
+from refinery.llm.toxicity import fit_toxicity, toxicity_of
 from refinery.llm.vector_duplicates import linked_vectors
 from refinery.llm.vector_search import nearest_vectors
 from refinery.sources.tables import read_table, scratch_dir
@@ -86,3 +88,16 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_table(spark, folder, "pages")
     found = pages.select("page_id", "url", main_text(F.col("html"), fit_pages(pages)).alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 best-matching documents of every benchmark item."""
+    return best_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity score of every document, learned from four fifths of the labels."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    model = fit_toxicity(docs, labels.filter(fold(F.col("doc_id"), 5) != 0))
+    scored = docs.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), toxicity_of(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
