@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: What separates words: the ASCII space and the control characters tab to carriage return.
@@ -21,6 +21,11 @@ def fold(key: Column, parts: int) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % parts
 
 
+def broadcast_if_small(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """The table, sent whole to every task of a join if it has at most so many (narrow) rows."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
 def tokenizer_bytes(name: str, folder: str | None = None) -> bytes:
     """A tokenizer's file, read where the job starts and sent along with its tasks, so
     that executors need no copy. `folder` defaults to the environment's TOKENIZER_DIR."""

@@ -1,30 +1,28 @@
 """Near-duplicate documents by word shingles, with a forest of sorted MinHash signatures.
 
-Each document gets several signatures, one per tree. A tree is just all documents sorted
-by one signature; documents next to each other share the longest prefix with each other,
-however crowded their region is, so neighbours with a long enough common prefix are
-candidates. Those whose whole signatures show that they can be similar are confirmed on
-their full shingle sets, the closest first. Once
-confirmed links join two groups, other candidates between them have nothing to add.
-
-Neighbours are not enough where many documents agree on a prefix: an original with many
-copies, each edited in its own way, is next to a few of them only. So wherever documents
-of several groups still have a prefix in common, all their signatures are compared.
+Each document gets several signatures, one per tree. A tree is all documents in the order
+of one signature; those that begin alike lie next to each other, and the longer their
+common prefix, the more similar they probably are. Documents with a common prefix are a
+region. All of a region's documents are compared on their full shingle sets, in one task
+that returns only as many links as join them into groups.
+
+The depth adapts to the region. First, documents that agree in a whole signature are
+compared: these regions are small, and they join most copies. Shorter prefixes follow,
+only where a region still holds documents of different groups, and the largest group is
+not compared with itself. Regions too large for a task are compared block by block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from refinery.llm.common import broadcast_if_small
 from refinery.operators.components import linked_components
 from refinery.sources.tables import stored
 
@@ -32,17 +30,12 @@ SHINGLE_WORDS = 5
 #: Two documents are linked when they share at least so many hundredths of their joint shingles.
 SIMILAR_PERCENT = 75
 
-#: Trees, and 16-bit minima per signature: three must agree, four more order the neighbours.
+#: Trees, and 16-bit minima per signature: the shortest prefix that makes a region, and the rest.
 TREES, HEAD, TAIL = 24, 3, 4
-#: A document is first compared with so many rows before and after it in each order.
-REACH = 3
-#: Longer runs of equal heads are compared in blocks of about so many rows.
-BLOCK_ROWS = 512
-#: Candidates that a row of a block puts forward in each turn, the closest first; None stands for all.
-PUT_FORWARD = (4, None)
-#: The share of equal minima estimates the similarity of two documents. Pairs below this share
-#: are not compared in full: at 75 % similarity it lies six standard errors under the mean.
-LIKELY_SHARE = 0.55
+#: A task compares regions, or two blocks of a region, with about so many shingles in each.
+BLOCK_SHINGLES = 1 << 20
+#: So many documents whose shingles are the most common in a region are compared first.
+CENTRES = 64
 _rng = np.random.default_rng(5)
 _FACTOR = _rng.integers(1, 1 << 32, TREES * (HEAD + TAIL), dtype=np.uint32) | np.uint32(1)
 _OFFSET = _rng.integers(0, 1 << 32, TREES * (HEAD + TAIL), dtype=np.uint32)
@@ -111,165 +104,99 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield rows(keys, sets)
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sorted (tree, head, key) -> pairs (a, b) of rows close to each other with equal tree and head.
-
-    The partition's outermost rows follow, with b null and their place in the whole
-    order, so that pairs across partitions can be found as well.
-    """
-    part, first, last = TaskContext.get().partitionId(), None, None
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(key, text) -> (key, shingles), the hashes as bytes."""
     for batch in batches:
-        own = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
-        tree, head, key = rows = [np.concatenate([x, c]) for x, c in zip(last, own)] if last else own
-        known = len(key) - len(own[2])
-        for gap in range(1, REACH + 1):
-            near = np.flatnonzero((tree[gap:] == tree[:-gap]) & (head[gap:] == head[:-gap]))
-            near = near[near + gap >= known]
-            yield pa.record_batch({"a": key[near], "b": key[near + gap], "tree": tree[near], "head": head[near], "place": near})
-        first = [np.concatenate([x, c])[:REACH] for x, c in zip(first, own)] if first else [c[:REACH] for c in own]
-        last = [c[-REACH:] for c in rows]
-    for side, ends in enumerate((first, last) if first else ()):
-        tree, head, key = ends
-        place = (part * 2 + side) * REACH + np.arange(len(key))
-        yield pa.record_batch({"a": key, "b": pa.nulls(len(key), pa.int64()), "tree": tree, "head": head, "place": place})
-
-
-def _candidates(signed: DataFrame) -> DataFrame:
-    """(a, b): documents that are close to each other in one of the sorted orders."""
-    trees = F.posexplode(F.arrays_zip("heads", "tails")).alias("tree", "s")
-    order = ["tree", "head", "tail", "key"]
-    rows = signed.select("key", trees).select("tree", F.col("s.heads").alias("head"), F.col("s.tails").alias("tail"), "key")
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order).select("tree", "head", "key")
-    found = stored(ordered.mapInArrow(_neighbours, "a long, b long, tree int, head long, place long"), "neighbours")
-    pairs = found.filter("b is not null").select("a", "b")
-    for gap in range(1, REACH + 1):  # over a few rows for each partition
-        before = lambda c: F.lag(c, gap).over(Window.orderBy("place"))
-        near = (before("tree") == F.col("tree")) & (before("head") == F.col("head"))
-        pairs = pairs.union(found.filter("b is null").select("a", before("a").alias("b"), near.alias("near")).filter("near").select("a", "b"))
-    return pairs.filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def _equal_minima(x: Column, y: Column, count: int) -> Column:
-    """How many minima are equal in two arrays that hold `count` of them in each number."""
-    equal = lambda u, v: sum((F.shiftright(u.bitwiseXOR(v), 16 * i).bitwiseAND(F.lit(0xFFFF)) == 0).cast("int") for i in range(count))
-    return F.aggregate(F.zip_with(x, y, equal), F.lit(0), lambda total, n: total + n)
-
-
-def _likely(pairs: DataFrame, signed: DataFrame) -> DataFrame:
-    """(a, b, equal): the pairs whose signatures have enough equal minima, and how many."""
-    side = lambda x: signed.select(F.col("key").alias(x), F.struct("heads", "tails").alias(f"sign_{x}"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
-    heads = _equal_minima(F.col("sign_a.heads"), F.col("sign_b.heads"), HEAD)
-    tails = _equal_minima(F.col("sign_a.tails"), F.col("sign_b.tails"), TAIL)
-    return both.select("a", "b", (heads + tails).alias("equal")).filter(F.col("equal") >= LIKELY_SHARE * TREES * (HEAD + TAIL))
-
-
-def _crowded(leaders: DataFrame) -> DataFrame:
-    """(tree, head, key): rows whose head is equal in more documents than neighbours cover."""
-    rows = leaders.select("key", F.posexplode("heads").alias("tree", "head"))
-    crowds = rows.groupBy("tree", "head").count().filter(F.col("count") > REACH)
-    return rows.join(crowds, ["tree", "head"], "left_semi")
-
-
-_FOUND = "a long, b long, ga long, gb long, equal int, more boolean"
-
-
-def _closest(most: int | None) -> Callable[[pa.Table], pa.Table]:
-    """A function from the rows of two blocks i and j to likely pairs of different groups between them.
-
-    A pair is returned when it is among the `most` closest of either row. `more` tells
-    whether others were left for later.
-    """
-
-    def rank(row: np.ndarray, equal: np.ndarray) -> np.ndarray:
-        order, place = np.lexsort((-equal, row)), np.empty(len(row), dtype=np.int64)
-        place[order] = np.arange(len(row)) - np.searchsorted(row[order], row[order])
-        return place
-
-    def pairs(rows: pa.Table) -> pa.Table:
-        key, group, block, i, j = (rows[c].to_numpy() for c in ("key", "component", "block", "i", "j"))
-        minima = rows["minima"].combine_chunks().flatten().to_numpy().view(np.uint16).reshape(len(key), -1)
-        x, y = np.flatnonzero(block == i), np.flatnonzero(block == j)
-        equal = np.zeros((len(x), len(y)), dtype=np.int16)
-        for u, v in zip(minima[x].T, minima[y].T):
-            equal += u[:, None] == v
-        equal -= TREES * (8 - HEAD - TAIL)  # the unused bits of each number
-        u, v = np.nonzero((equal >= LIKELY_SHARE * TREES * (HEAD + TAIL)) & (group[x][:, None] != group[y]))
-        equal = equal[u, v]
-        near = np.ones(len(u), dtype=bool) if most is None else (rank(u, equal) < most) | (rank(v, equal) < most)
-        u, v = x[u[near]], y[v[near]]
-        a, b = np.where(key[u] < key[v], (u, v), (v, u))
-        more = np.full(len(a), not near.all())
-        return pa.table({"a": key[a], "b": key[b], "ga": group[a], "gb": group[b], "equal": equal[near].astype(np.int32), "more": more})
-
-    return pairs
-
-
-def _across(crowded: DataFrame, leaders: DataFrame, groups: DataFrame, most: int | None) -> DataFrame:
-    """_FOUND: likely pairs of documents that have a head in common and are in different groups.
-
-    The largest group of a run is compared with the others only, not with itself.
-    """
-    rows = crowded.join(groups.withColumnRenamed("class", "key"), "key")
-    sizes = rows.groupBy("tree", "head", "component").agg(F.count("*").alias("n"))
-    runs = sizes.groupBy("tree", "head").agg(F.sum("n").alias("size"), F.max(F.struct("n", "component")).alias("main")).filter("main.n < size")
-    blocks = lambda n: F.ceil(n / BLOCK_ROWS)
-    runs = runs.select("tree", "head", F.col("main.component").alias("main"), blocks(F.col("main.n")).alias("own"), blocks(F.col("size") - F.col("main.n")).alias("others"))
-    inside, part = F.col("component") == F.col("main"), lambda n: F.pmod(F.xxhash64("key"), F.col(n))
-    dealt = rows.join(runs, ["tree", "head"]).withColumn("block", F.when(inside, F.col("others") + part("own")).otherwise(part("others")))
-    last = F.when(inside, F.col("others")).otherwise(F.col("others") + F.col("own")) - 1
-    dealt = dealt.withColumn("partner", F.explode(F.sequence(F.lit(0).cast("long"), last)))
-    dealt = dealt.select("tree", "head", F.least("block", "partner").alias("i"), F.greatest("block", "partner").alias("j"), "block", "key", "component")
-    signed = dealt.join(leaders.select("key", F.concat("heads", "tails").alias("minima")), "key")
-    return signed.groupBy("tree", "head", "i", "j").applyInArrow(_closest(most), _FOUND)
-
-
-@lru_cache(64)
-def _known_shingles(text: str) -> np.ndarray:
-    return shingles(text)
-
+        for at in range(0, batch.num_rows, 256):
+            part = batch.slice(at, 256)
+            yield pa.record_batch({"key": part.column(0), "shingles": pa.array([shingles(t.as_py()).tobytes() for t in part.column(1)], pa.binary())})
 
-def _similar(left: pd.Series, right: pd.Series) -> pd.Series:
-    def check(a: str, b: str) -> bool:
-        x, y = _known_shingles(a), _known_shingles(b)
-        shared = len(np.intersect1d(x, y, assume_unique=True))
-        return 100 * shared >= SIMILAR_PERCENT * (len(x) + len(y) - shared)
 
-    return pd.Series([check(a, b) for a, b in zip(left, right)])
+def joining_links(sets: list[np.ndarray], group: np.ndarray, block: np.ndarray | None = None) -> list[tuple[int, int]]:
+    """Pairs of groups that have similar sets, as many as join them all.
 
-
-def _confirmed(candidates: DataFrame, source: DataFrame, groups: DataFrame) -> DataFrame:
-    """The groups (class, component), joined where the full sets of candidates are similar enough.
-
-    Candidates are (a, b, ga, gb, equal), ga and gb being the groups of a and b.
-
-    In each turn every group has its closest candidates checked, 16 times as many as in the
-    turn before. Candidates inside a group are dropped, until none is left.
+    Each set in turn is compared with all others that are in different groups by then and,
+    if blocks are given, in another block. It then needs no more comparison. Sets with the
+    most common shingles come first, since an original links its copies at once.
     """
-    similar = F.pandas_udf(_similar, "boolean")
-    wanted = stored(candidates.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "wanted")
-    texts = stored(source.join(wanted, "key", "left_semi"), "texts")
-    left, turn = candidates, 0
-    while left.take(1):
-        share = F.pmod(F.xxhash64("a", "b"), F.lit(16**turn))
-        closest = left.withColumn("group", F.explode(F.array("ga", "gb"))).groupBy("group", share).agg(F.max(F.struct("equal", "a", "b", "ga", "gb")).alias("c"))
-        # Stored first, so that the planner knows their size and need not shuffle all texts.
-        closest = stored(closest.select("c.a", "c.b", "c.ga", "c.gb").distinct(), "closest")
-        left_texts = closest.join(texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
-        right_texts = closest.select("a", "b").join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
-        checked = left_texts.join(right_texts, ["a", "b"])
-        checked = stored(checked.select("a", "b", "ga", "gb", similar("text_a", "text_b").alias("similar")), "checked")
-        joined = stored(linked_components(checked.filter("similar"), "ga", "gb"), "joined")
-
-        def renamed(rows: DataFrame, name: str) -> DataFrame:
-            new = joined.select(F.col("node").alias(name), F.col("component").alias("new"))
-            return rows.join(new, name, "left").withColumn(name, F.coalesce("new", name)).drop("new")
-
-        groups = renamed(groups, "component")
-        left = renamed(renamed(left.join(checked.select("a", "b"), ["a", "b"], "left_anti"), "ga"), "gb").filter("ga != gb")
-        left = stored(left, "candidates")
-        turn += 1
-    return stored(groups, "groups")
+    size = np.array([len(s) for s in sets])
+    starts = np.cumsum(size) - size
+    ids = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    common = np.add.reduceat(np.bincount(ids)[ids], starts) / size
+    names, label = np.unique(group, return_inverse=True)
+    held, waiting, links = np.zeros(ids.max() + 1, dtype=np.int32), np.ones(len(sets), dtype=bool), []
+    for turn in range(len(sets)):
+        left = np.bincount(label[waiting], minlength=1)
+        if (left > 0).sum() < 2:
+            break
+        among = np.flatnonzero(waiting if turn < CENTRES else waiting & (label != left.argmax()))
+        one = among[common[among].argmax()]
+        own = ids[starts[one] : starts[one] + size[one]]
+        held[own] = 1
+        shared = np.add.reduceat(held[ids], starts)
+        held[own] = 0
+        similar = waiting & (label != label[one]) & (100 * shared >= SIMILAR_PERCENT * (size + size[one] - shared))
+        if block is not None:
+            similar &= block != block[one]
+        found, first = np.unique(label[similar], return_index=True)
+        links += [(int(group[one]), int(group[other])) for other in np.flatnonzero(similar)[first]]
+        label[np.isin(label, found)] = label[one]
+        waiting[one] = False
+    return links
+
+
+def _region_links(rows: pa.Table) -> pa.Table:
+    """The documents of a region, or of its blocks i and j -> (a, b): groups that links join."""
+    sets = [np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in rows["shingles"]]
+    group, block = rows["component"].to_numpy(), rows["block"].to_numpy()
+    links = joining_links(sets, group, block if rows["i"][0] != rows["j"][0] else None)
+    return pa.table({side: pa.array([link[at] for link in links], pa.int64()) for at, side in enumerate("ab")})
+
+
+def _mixed_regions(leaders: DataFrame, groups: DataFrame, prefix: list[str]) -> DataFrame:
+    """(region, main, own, others) for regions with documents of several groups: the largest
+    group, and the shingles inside and outside it. Of regions with the same documents, one is left."""
+    rows = leaders.join(groups, "key").select("key", "n_shingles", "component", F.posexplode(F.arrays_zip("heads", "tails")).alias("tree", "s"))
+    region = F.struct("tree", *(F.col(f"s.{c}") for c in prefix)).alias("region")
+    parts = rows.select(region, "key", "n_shingles", "component").groupBy("region", "component")
+    parts = parts.agg(F.count("*").alias("n"), F.sum("n_shingles").alias("m"), F.bit_xor(F.xxhash64("key")).alias("who"))
+    found = parts.groupBy("region").agg(F.max(F.struct("m", "component")).alias("main"), F.sum("m").alias("all"), F.sum("n").alias("n"), F.bit_xor("who").alias("who"), F.count("*").alias("groups"))
+    found = found.filter("groups > 1").groupBy("n", "all", "who").agg(F.min(F.struct("region", "main")).alias("r"))
+    return found.select("r.region", F.col("r.main.component").alias("main"), F.col("r.main.m").alias("own"), (F.col("all") - F.col("r.main.m")).alias("others"))
+
+
+def _members(leaders: DataFrame, groups: DataFrame, regions: DataFrame, prefix: list[str]) -> DataFrame:
+    """(region, i, j, block, key, component): the documents of regions, dealt out to blocks that meet.
+
+    A region that fits a task is one block. Else the blocks outside the largest group meet
+    all blocks, and those inside it meet the others only.
+    """
+    rows = leaders.join(groups, "key").select("key", "component", F.posexplode(F.arrays_zip("heads", "tails")).alias("tree", "s"))
+    rows = rows.select(F.struct("tree", *(F.col(f"s.{c}") for c in prefix)).alias("region"), "key", "component").join(regions, "region")
+    blocks = lambda c: F.ceil(F.col(c) / BLOCK_SHINGLES)
+    inside, small = F.col("component") == F.col("main"), F.col("own") + F.col("others") <= BLOCK_SHINGLES
+    part = lambda c: F.pmod(F.xxhash64("key"), blocks(c))
+    block = F.when(small, F.lit(0)).when(inside, blocks("others") + part("own")).otherwise(part("others")).cast("long")
+    last = F.when(small, F.lit(0)).when(inside, blocks("others") - 1).otherwise(blocks("others") + blocks("own") - 1).cast("long")
+    dealt = rows.select("region", "key", "component", block.alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("partner"))
+    return dealt.select("region", F.least("block", "partner").alias("i"), F.greatest("block", "partner").alias("j"), "block", "key", "component")
+
+
+def _grouped(leaders: DataFrame, source: DataFrame) -> DataFrame:
+    """(key, component) for one document of each distinct set."""
+    groups = leaders.select("key", F.col("key").alias("component"))
+    shallow = _mixed_regions(leaders, groups, ["heads"])
+    wanted = stored(_members(leaders, groups, shallow, ["heads"]).select("key").distinct(), "wanted")
+    sets = stored(source.join(broadcast_if_small(wanted), "key", "left_semi").mapInArrow(_sets, "key long, shingles binary").dropDuplicates(["key"]), "shingles")
+    leaders = stored(leaders.join(wanted, "key", "left_semi").select("key", "n_shingles", "heads", "tails"), "signed")
+    grouped = leaders.select("key", F.col("key").alias("component"))
+    for prefix in (["heads", "tails"], ["heads"]):
+        regions = stored(_mixed_regions(leaders, grouped, prefix), "regions")
+        members = _members(leaders, grouped, regions, prefix).join(sets, "key")
+        links = stored(members.groupBy("region", "i", "j").applyInArrow(_region_links, "a long, b long"), "links")
+        joined = linked_components(links).select(F.col("node").alias("component"), F.col("component").alias("new"))
+        grouped = stored(grouped.join(joined, "component", "left").select("key", F.coalesce("new", "component").alias("component")), "groups")
+    return grouped
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -286,19 +213,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     # Documents with equal sets are one class, for which its smallest key stands.
     classes = stored(signed.filter("key is not null and print_a is not null").groupBy("print_a", "print_b").agg(F.min("key").alias("class")), "classes")
     leaders = signed.join(classes.select(F.col("class").alias("key")), "key", "left_semi").filter("print_a is not null")
-    candidates = stored(_likely(stored(_candidates(leaders), "pairs"), leaders), "likely-pairs")
-    groups = classes.select("class", F.col("class").alias("component"))
-    groups = _confirmed(candidates.withColumns({"ga": F.col("a"), "gb": F.col("b")}), source, groups)
-    crowded, known = stored(_crowded(leaders), "crowded"), candidates.select("a", "b")
-    for most in PUT_FORWARD:
-        found = stored(_across(crowded, leaders, groups, most), "found")
-        if not found.take(1):
-            break
-        # Pairs known from before that are still in different groups have failed the full comparison.
-        fresh = stored(found.drop("more").distinct().join(known, ["a", "b"], "left_anti"), "fresh")
-        groups, known = _confirmed(fresh, source, groups), known.union(found.select("a", "b"))
-        if not found.filter("more").take(1):
-            break
+    groups = _grouped(leaders.dropDuplicates(["key"]), source).withColumnRenamed("key", "class")
     rows = signed.select("key", "n_shingles", "print_a", "print_b").join(classes, ["print_a", "print_b"], "left")
     rows = rows.join(groups, "class", "left")
     component = F.when(F.col("key").isNotNull(), F.coalesce("component", "class", "key"))

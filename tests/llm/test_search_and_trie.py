@@ -116,7 +116,7 @@ def test_toxic_words_are_known_by_their_stem(spark, documents):
     scores = {r.doc_id: r.s for r in docs.select("doc_id", toxicity_of(F.col("text"), model).alias("s")).collect()}
     assert all((scores[1000 + i] >= 0.5) == bool(i % 2) for i in range(60))
     others = documents.select("text", toxicity_of(F.col("text"), model).alias("s")).collect()
-    assert all(0 <= r.s < 0.5 for r in others if " z " not in (r.text or "")) and all(0 <= r.s <= 1 for r in others)
+    assert all(0 <= r.s < 0.5 for r in others if "z" not in (r.text or "").split()) and all(0 <= r.s <= 1 for r in others)
     blank = fit_toxicity(docs, labels.limit(0))
     assert all(r.s < 0.5 for r in docs.select(toxicity_of(F.col("text"), blank).alias("s")).collect())
     assert stems("It's a LONGWORD") == ["it$", "s$", "a$", "longwo"] and stems(None) == []
