@@ -46,8 +46,8 @@ def line_total(amount: Column | str, quantity: Column | str, scale: int = 2) ->
 
 
 def cents(c: Column | str) -> Column:
-    """A money double as exact integer cents (NaN and out-of-range give NULL)."""
-    return (col_of(c).try_cast(DecimalType(21, 2)) * F.lit(100)).try_cast("long")
+    """A money double as exact whole cents (NaN and amounts from 10^26 on give NULL)."""
+    return (col_of(c).try_cast(DecimalType(28, 2)) * F.lit(100)).try_cast(DecimalType(28, 0))
 
 
 def cents_to_money(total_cents: Column | str) -> Column:
@@ -58,11 +58,11 @@ def cents_to_money(total_cents: Column | str) -> Column:
 def average_cents(total_cents: Column | str, n: Column | str) -> Column:
     """total / n rounded half away from zero to whole cents, as a double amount.
 
-    Integer arithmetic only: sign(C) * floor((2|C| + n) / 2n). NULL when n is 0.
+    Exact arithmetic only: sign(C) * floor((2|C| + n) / 2n). NULL when n is 0.
     """
-    c = col_of(total_cents).cast("long")
+    c = col_of(total_cents).cast(DecimalType(38, 0))
     k = col_of(n).cast("long")
     num = F.abs(c) * 2 + k
-    den = k * 2
-    whole = F.call_function("div", num, F.nullif(den, F.lit(0)))
-    return F.when(k > 0, cents_to_money(F.signum(c).cast("long") * whole))
+    den = F.nullif(k * 2, F.lit(0))
+    whole = (num - num % den) / den
+    return F.when(k > 0, cents_to_money(F.when(c < 0, -whole).otherwise(whole)))

@@ -13,6 +13,7 @@ from refinery.functions.text import blank_to_null, trim_spaces
 from refinery.functions.times import utc_date
 from refinery.jobs import common
 from refinery.jobs.silver import customer_summary, silver_build
+from refinery.sources.tables import stored
 
 # HyperLogLog++ relative standard deviation: 1%, so a 5% error is a 5-sigma event.
 DISTINCT_RSD = 0.01
@@ -71,3 +72,29 @@ def approx_top_products(spark: SparkSession, folder: str, s: float = 0.01) -> Da
     counts = rows.groupBy("product").agg(F.count(F.lit(1)).alias("rows_approx"))
     total = counts.agg(F.sum("rows_approx")).scalar()
     return counts.filter(F.col("rows_approx") >= total * F.lit(s)).select("product", "rows_approx")
+
+
+#: Items that a frequency summary tracks. Its counts are off by 3.5 / 16,384 of all rows at most.
+SUMMARY_ITEMS = 10_000
+
+
+def monthly_product_summaries(feed: DataFrame) -> DataFrame:
+    """(period, n, summary): per UTC month of landing, the rows with a product and a summary
+    of the frequent ones, whose size doesn't grow with the number of products."""
+    product = trim_spaces(blank_to_null(F.col("product")))
+    rows = feed.select(F.date_format(utc_date("landed_at"), "yyyy-MM").alias("period"), product.alias("product")).filter("product != ''")
+    return rows.groupBy("period").agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(product, {SUMMARY_ITEMS})").alias("summary"))
+
+
+def approx_top_products_sketch(spark: SparkSession, folder: str, s: float = 0.01) -> DataFrame:
+    """Products on at least a fraction s of the rows, per month and overall ('all').
+
+    The months' summaries are stored, and the overall answer merges them without reading
+    the orders again. Every product at or above s is returned and none below s - 0.001;
+    the counts are right to 0.001 of the period's rows.
+    """
+    months = stored(monthly_product_summaries(common.order_feed(spark, folder)), "product-summaries")
+    merged = months.agg(F.lit("all").alias("period"), F.sum("n").alias("n"), F.expr(f"approx_top_k_combine(summary, {SUMMARY_ITEMS})").alias("summary"))
+    most = min(SUMMARY_ITEMS, int(1 / max(s - 0.001, 1 / SUMMARY_ITEMS)) + 1)
+    found = months.union(merged.filter("n > 0")).select("period", "n", F.expr(f"inline(approx_top_k_estimate(summary, {most}))"))
+    return found.filter(F.col("count") >= (s - 0.0005) * F.col("n")).select("period", F.col("item").alias("product"), F.col("count").alias("rows_approx"))

@@ -17,8 +17,8 @@ from refinery.operators.clean import orders_clean as clean_feed
 from refinery.operators.enrich import catalog_clean
 from refinery.operators.jsonlines import key_sets, parse_lines
 from refinery.operators.stats import ceil_fraction, exact_quantiles
-from refinery.operators.upsert import latest_per_id
-from refinery.sources.tables import read_table
+from refinery.operators.upsert import current_orders, merge_into_table
+from refinery.sources.tables import read_table, scratch_dir
 
 
 def _line_total():
@@ -232,9 +232,13 @@ def customer_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     return g.filter(F.col("spellings") >= 2)
 
 
-def silver_upsert_by_id(spark: SparkSession, folder: str) -> DataFrame:
-    """One current cleaned row per order id; later files replace earlier versions."""
-    return latest_per_id(common.order_feed(spark, folder))
+def silver_upsert_by_id(spark: SparkSession, folder: str, loads: int = 3) -> DataFrame:
+    """One current cleaned row per order id, from a stored table into which the order files
+    are merged in several loads; later files replace earlier versions."""
+    feed, table = common.order_feed(spark, folder), scratch_dir(spark, "current-orders")
+    for load in range(loads):
+        merge_into_table(feed.filter(F.pmod(F.xxhash64("source_file"), F.lit(loads)) == load), table)
+    return current_orders(spark, table)
 
 
 # DuckDB statements of what two ingestion reports return; dates are UTC dates.

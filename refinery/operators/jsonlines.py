@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refinery.functions.numbers import parse_number, parse_whole
@@ -12,17 +12,26 @@ from refinery.functions.text import is_blank
 # numbers and numeric strings parse alike. Nested and other keys are dropped.
 LINE_SCHEMA = (
     "id string, customer_name string, customer_id string, product string, "
-    "amount string, quantity string, status string, _corrupt_record string"
+    "amount string, quantity string, status string"
 )
 TEXT_FIELDS = ("id", "customer_name", "customer_id", "product", "amount", "quantity", "status")
 
 
+def json_object(text: Column, schema: str) -> Column:
+    """The fields of a text that is one JSON object and nothing else; NULL for any other text.
+
+    Of a repeated key the last value counts. The text is read as a list's only element:
+    what follows the object, or a second one, then makes the list invalid or longer.
+    """
+    found = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{schema}>>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(found) == 1, found[0])
+
+
 def parse_lines(df: DataFrame, line: str = "line", keep: tuple[str, ...] = ("source_file",)) -> DataFrame:
     """One row per non-blank line: the order fields as text, and `corrupt_record`
     holding the line as written when it is not a JSON object (all fields NULL then)."""
-    parsed = F.from_json(F.col(line), LINE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-    rows = df.filter(~is_blank(line)).withColumn("_j", parsed)
-    bad = F.col("_j").isNull() | F.col("_j._corrupt_record").isNotNull()
+    rows = df.filter(~is_blank(line)).withColumn("_j", json_object(F.col(line), LINE_SCHEMA))
+    bad = F.col("_j").isNull()
     return rows.select(
         *keep,
         *[F.when(~bad, F.col(f"_j.{f}")).alias(f) for f in TEXT_FIELDS],
@@ -49,5 +58,5 @@ def json_orders(df: DataFrame, line: str = "line", keep: tuple[str, ...] = ("sou
 def key_sets(df: DataFrame, line: str = "line") -> DataFrame:
     """Adds key_set: the distinct top-level keys of a JSON-object line sorted by code
     point and joined with ','; NULL for empty lines and lines that are not objects."""
-    keys = F.json_object_keys(F.col(line))
+    keys = F.when(json_object(F.col(line), "id string").isNotNull(), F.json_object_keys(F.col(line)))
     return df.withColumn("key_set", F.array_join(F.array_sort(F.array_distinct(keys)), ","))

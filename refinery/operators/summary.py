@@ -56,3 +56,11 @@ def customer_summary(silver: DataFrame, by: str = "customer_name", as_of: dateti
         "avg_order_value",
         "last_updated",
     )
+
+
+def run_totals(archive: DataFrame) -> DataFrame:
+    """Per run (processed_at): rows, orders with an id, distinct customers and exact total value."""
+    runs = archive.groupBy("processed_at").agg(
+        F.count("*").alias("rows"), F.count("id").alias("orders"), F.count_distinct("customer_name").alias("customers"), F.sum(cents("total_price")).alias("_c")
+    )
+    return runs.select("processed_at", "rows", "orders", "customers", cents_to_money("_c").alias("total_value"))

@@ -8,10 +8,13 @@ no id's versions are gathered in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.operators.clean import clean_orders
+from refinery.sources.layers import replace_partitions
+from refinery.sources.tables import stored
 
 RAW_TUPLE = ("customer_name", "product", "amount", "quantity", "status")
 CURRENT_COLUMNS = ("id", "customer_name", "product", "amount", "quantity", "total_price", "status", "source_file", "landed_at")
@@ -46,3 +49,28 @@ def merge_files(current: DataFrame | None, feed_rows: DataFrame) -> DataFrame:
     if current is None:
         return incoming
     return _reduce(current.unionByName(incoming))
+
+
+def merge_into_table(feed_rows: DataFrame, path: str, buckets: int = 64) -> None:
+    """Merge new feed rows into the table of current orders stored at path, made if missing.
+
+    Ids are dealt out to bucket folders. Only the buckets that the new rows fall into are
+    read and rewritten; all other files stay as they are. `buckets` must not change later.
+    """
+    spark = feed_rows.sparkSession
+    incoming = stored(merge_files(None, feed_rows).withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")), "incoming")
+    touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]  # at most `buckets`
+    try:
+        current = spark.read.schema(incoming.schema).parquet(path).filter(F.col("bucket").isin(touched))
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        current = incoming.limit(0)
+    merged = _reduce(current.unionByName(incoming)).withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
+    # Stored first: a run that fails while it writes has lost nothing.
+    replace_partitions(stored(merged, "merged"), path, ["bucket"])
+
+
+def current_orders(spark: SparkSession, path: str) -> DataFrame:
+    """The current row of every order id in the stored table."""
+    return spark.read.parquet(path).select(*CURRENT_COLUMNS)

@@ -1,9 +1,9 @@
-"""Table layout jobs: compaction and one-column clustering with a file range index.
+"""Table layout jobs: compaction, one-column clustering, and tables in folders by key range.
 
 Neither changes rows. Compaction rewrites many small files as few large ones.
-Clustering range-partitions on a column so every file holds a contiguous key range;
-a small index of each file's min/max lets a lookup open only the files whose range
-can hold the key. Both write to a path other than the one they read, since a
+Clustering range-partitions on a column so every file holds a contiguous key range,
+which Parquet records: a lookup of one key skips the other files. For lookups of many
+keys at once, ranges are folders, and a join reads only those it needs. All write to a path other than the one they read, since a
 Parquet overwrite is not atomic.
 """
 
@@ -11,15 +11,14 @@ from __future__ import annotations
 
 import math
 import uuid
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.sources.files import _fs, literal_path, total_bytes
+from refinery.sources.files import _fs, total_bytes
+from refinery.sources.tables import stored
 
 DEFAULT_TARGET_BYTES = 134_217_728
-RANGE_INDEX = "_file_ranges"
 
 
 def files_for(input_bytes: int, target_bytes: int = DEFAULT_TARGET_BYTES) -> int:
@@ -55,7 +54,7 @@ def write_clustered(
     target_bytes: int = DEFAULT_TARGET_BYTES,
     format: str = "parquet",
 ) -> int:
-    """Publish df at path compacted and clustered by `by`, with a file range index.
+    """Publish df at path compacted and clustered by `by`.
 
     The rows are first written once to a staging folder beside the target; its size
     decides the file count, then the clustered rewrite replaces the table. The
@@ -70,40 +69,40 @@ def write_clustered(
     finally:
         fs, hpath = _fs(spark, staging)
         fs.delete(hpath, True)
-    if format == "parquet":
-        write_range_index(spark, path, by)
     return n
 
 
-def write_range_index(spark: SparkSession, path: str, by: str) -> None:
-    """Per data file: min and max of `by`, whether it holds NULLs, row count.
+def lookup(spark: SparkSession, path: str, by: str, key: str | None) -> DataFrame:
+    """Rows of a clustered table whose `by` equals key exactly. Files and row groups whose
+    range excludes the key are skipped by the ranges that Parquet stores."""
+    return spark.read.parquet(path).filter(F.col(by) == F.lit(key))
 
-    Stored under `<path>/_file_ranges`, which table readers skip as a hidden folder.
-    """
-    table = spark.read.parquet(path)
-    idx = table.groupBy(F.col("_metadata.file_path").alias("file_path")).agg(
-        F.min(by).alias("min_key"),
-        F.max(by).alias("max_key"),
-        F.max(F.col(by).isNull().cast("int")).cast("boolean").alias("has_null"),
-        F.count(F.lit(1)).alias("rows"),
-    )
-    idx.coalesce(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{RANGE_INDEX}")
 
+#: The folders of a table in key ranges are named by so many first characters of their smallest key.
+START_LENGTH = 20
 
-def files_holding(spark: SparkSession, path: str, key: str | None) -> list[str]:
-    """Data files of a clustered table whose key range can hold `key` (none for NULL)."""
-    if key is None:
-        return []
-    idx = spark.read.parquet(f"{path.rstrip('/')}/{RANGE_INDEX}")
-    hits = idx.filter((F.col("min_key") <= F.lit(key)) & (F.col("max_key") >= F.lit(key))).select("file_path")
-    return [unquote(r.file_path) for r in hits.collect()]  # the column holds URIs
 
+def _start(key: str) -> Column:
+    return F.concat(F.lit("_"), F.coalesce(F.substring(key, 1, START_LENGTH), F.lit("")))
 
-def lookup(spark: SparkSession, path: str, by: str, key: str | None) -> DataFrame:
-    """Rows of a clustered table whose `by` equals key exactly, reading only the files
-    whose range includes it. The row-group statistics then skip further inside them."""
-    schema = spark.read.parquet(path).schema
-    files = files_holding(spark, path, key)
-    if not files:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*map(literal_path, files)).filter(F.col(by) == F.lit(key))
+
+def write_key_ranges(df: DataFrame, path: str, by: str = "customer_name", ranges: int = 64) -> None:
+    """Replace the table at path by df, in at most `ranges` folders that each hold a range of keys."""
+    placed = df.withColumn("_start", _start(by)).repartitionByRange(ranges, "_start").withColumn("_part", F.spark_partition_id())
+    placed = stored(placed, "key-ranges")  # once: computed again, the ranges could be cut elsewhere
+    starts = placed.groupBy("_part").agg(F.min("_start").alias("from_key"))
+    named = placed.join(F.broadcast(starts), "_part").drop("_part", "_start")
+    named.repartitionByRange(ranges, "from_key").sortWithinPartitions("from_key", by).write.mode("overwrite").partitionBy("from_key").parquet(path)
+
+
+def lookup_many(names: DataFrame, path: str, by: str = "customer_name") -> DataFrame:
+    """One row per distinct non-null name: the name, `found`, and the columns of its row in the
+    table that write_key_ranges wrote. Only folders whose range holds a name are read."""
+    table = names.sparkSession.read.parquet(path)
+    asked = stored(names.select(by).filter(F.col(by).isNotNull()).distinct(), "names")
+    starts = sorted(r[0] for r in table.select("from_key").distinct().collect())  # one for each folder
+    place = F.array_max(F.filter(F.lit(starts).cast("array<string>"), lambda start: start <= _start(by)))
+    wanted = [r[0] for r in asked.select(place.alias("start")).distinct().collect() if r[0] is not None]
+    rows = table.filter(F.col("from_key").isin(wanted)).drop("from_key").withColumn("found", F.lit(True))
+    others = [c for c in table.columns if c not in (by, "from_key")]
+    return asked.join(rows, by, "left").select(by, F.coalesce("found", F.lit(False)).alias("found"), *others)

@@ -57,6 +57,22 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str] = ("status",),
     )
 
 
+def replace_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
+    """Replace only those folders under path, one per value of `by`, that df has rows for."""
+    balanced_for_write(df, by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+
+
+def archive_run(silver: DataFrame, path: str) -> None:
+    """Add silver rows to the archive of runs at path. A run is known by its processed_at;
+    running it again replaces its own rows only."""
+    replace_partitions(silver.select(*SILVER_COLUMNS), path, ["processed_at"])
+
+
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The silver rows of all runs in the archive, with processed_at as text."""
+    return spark.read.schema(SILVER_SCHEMA).parquet(path).select(*SILVER_COLUMNS)
+
+
 def write_parquet(df: DataFrame, path: str) -> None:
     """Replace path with unpartitioned Snappy Parquet."""
     df.write.mode("overwrite").parquet(path)
