@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -43,12 +44,19 @@ _ASIDE_NAMES = re.compile(
     r"newsletter|notices?|popup|promo|related|replies|respond|share|sharing|sidebar|signup|social|sponsored|subscribe|toolbar|widget)(?![a-z])"
 )
 
-_TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)", re.S)
+#: A quote opens a value only right after the equals sign, and only if it is closed somewhere.
+#: Nothing is read twice, so that the time stays in proportion to the page.
+_TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>]*+))*+)(?:>|$)", re.S)
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"']+)", re.I)
 #: What a block shows: its tag, its part of the page, how long its text is, and how much of it is links.
 SHOWN = (len(BLOCKS), 4, 6, 4)
-#: Counts that every shown value starts with. What markup says outright is doubted least.
-_PSEUDO = np.array([20.0, 0.5, 20.0, 20.0])[:, None, None]
+#: Counts that every shown value starts with. What markup says outright is doubted least,
+#: and what it names as something else is never content.
+_PSEUDO = np.array([20.0, 0.5, 20.0, 20.0])[:, None, None] * np.ones((len(SHOWN), max(SHOWN), 2))
+_PSEUDO[1, ASIDE, 1] = 1e-20
+#: Without any page that marks its article, blocks from this size on (the third step, 40
+#: characters) without links count as content, with their parents and the blocks beside them.
+_LONG = 3
 
 
 @dataclass
@@ -64,7 +72,11 @@ def parse_page(source: str | None) -> Page:
     """The tree of a page. Missing and surplus end tags are tolerated, as browsers do."""
     source = source or ""
     tags, parent, part, links, length, texts, held = [_NUMBER["html"]], [-1], [OUTSIDE], [0], [0], [], []
-    stack, at, in_link = [("html", 0)], 0, False
+    stack, opened, at, in_link = [("html", 0)], Counter(), 0, False
+
+    def close(depth: int) -> None:
+        opened.subtract(tag for tag, _ in stack[depth:])
+        del stack[depth:]
 
     def flush() -> None:
         if text := " ".join(html.unescape("".join(held)).split()):
@@ -80,10 +92,12 @@ def parse_page(source: str | None) -> Page:
         if m[1]:
             if tag == "a":
                 in_link = False
-            elif tag in _NUMBER and any(t == tag for t, _ in stack[1:]):
+            elif tag in _NUMBER and opened[tag] > 0:
                 flush()
-                while stack.pop()[0] != tag:
-                    pass
+                depth = len(stack) - 1
+                while stack[depth][0] != tag:
+                    depth -= 1
+                close(depth)
         elif tag in HIDDEN:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(source, at)
             at = end.end() if end else len(source)
@@ -94,15 +108,15 @@ def parse_page(source: str | None) -> Page:
         elif tag in _NUMBER and tag not in ("html", "hr"):
             flush()
             if stack[-1][0] == "p":
-                stack.pop()
+                close(len(stack) - 1)
             ends = _SIBLINGS.get(tag, ())
-            for depth in range(len(stack) - 1, 0, -1):
+            for depth in range(len(stack) - 1, 0, -1) if any(opened[t] > 0 for t in ends) else ():
                 if stack[depth][0] in ends:
-                    del stack[depth:]
+                    close(depth)
                 elif stack[depth][0] in _HOLDERS:
                     break
             above = part[stack[-1][1]]
-            names = " ".join(_NAMES.findall(m[3])).lower() if m[3] else ""
+            names = " ".join(_NAMES.findall(m[3])).lower() if m[3] and tag not in ("body", "main") else ""
             if above == ASIDE or tag in _ASIDE_TAGS or _ASIDE_NAMES.search(names) or (tag == "header" and above != INSIDE):
                 own = ASIDE
             else:
@@ -113,6 +127,7 @@ def parse_page(source: str | None) -> Page:
             links.append(0)
             length.append(0)
             stack.append((tag, len(tags) - 1))
+            opened[tag] += 1
         elif tag == "hr":
             flush()
     held.append(source[at:])
@@ -122,14 +137,31 @@ def parse_page(source: str | None) -> Page:
     return Page(parent, np.stack([tags, part if (part == INSIDE).any() else np.where(part == ASIDE, ASIDE, UNKNOWN), np.searchsorted([1, 15, 40, 100, 300], size, side="right"), share], axis=1), texts)
 
 
+def _likely_content(page: Page) -> np.ndarray:
+    """A guess at the content of a page that doesn't mark its article."""
+    parent, plain = np.array(page.parent), (page.shown[:, 1] != ASIDE) & (page.shown[:, 3] == 0)
+    long = np.flatnonzero(plain & (page.shown[:, 2] >= _LONG))
+    around = np.zeros(len(parent), dtype=bool)
+    around[parent[long[long > 0]]] = True
+    top = np.isin(page.shown[:, 0], [_NUMBER["html"], _NUMBER["body"]])
+    beside = plain & around[parent] & (parent >= 0)
+    beside[long] = True
+    return (beside | around) & plain & ~top
+
+
 def _count_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pages -> counts per (what, value, label); `what` is a kind of SHOWN, or the last for a parent's label."""
-    counts = np.zeros((len(SHOWN) + 1, max(SHOWN), 2), dtype=np.int64)
+    """Pages -> counts per (what, value, label); `what` is a kind of SHOWN, or the last for a parent's
+    label. Labels 0 and 1 come from pages that mark their article, 2 and 3 are guesses on the others."""
+    counts = np.zeros((len(SHOWN) + 1, max(SHOWN), 4), dtype=np.int64)
     for batch in batches:
         for source in batch.column(0):
             page = parse_page(source.as_py())
             label = (page.shown[:, 1] == INSIDE).astype(int)
             if not label.any():
+                label = _likely_content(page).astype(int)
+                for what in range(len(SHOWN)):
+                    np.add.at(counts[what], (page.shown[:, what], label + 2), 1)
+                np.add.at(counts[-1], (label[page.parent[1:]], label[1:] + 2), 1)
                 continue
             hidden = page.shown.copy()
             hidden[hidden[:, 1] != ASIDE, 1] = UNKNOWN
@@ -150,11 +182,13 @@ class PageModel:
 
 
 def fit_pages(pages: DataFrame, source: str = "html") -> PageModel:
-    """Learns from every page whose markup says where its article is. What comes to the driver is a small table."""
-    counts = np.zeros((len(SHOWN) + 1, max(SHOWN), 2))
+    """Learns from every page whose markup says where its article is; without any, from blocks
+    of long text. What comes to the driver is a small table."""
+    counts = np.zeros((len(SHOWN) + 1, max(SHOWN), 4))
     rows = pages.select(F.col(source)).mapInArrow(_count_parts, "what long, value long, label long, n long")
     for r in rows.groupBy("what", "value", "label").agg(F.sum("n").alias("n")).collect():
         counts[r.what, r.value, r.label] = r.n
+    counts = counts[..., :2] if counts[..., 1].any() else counts[..., 2:]
     shown = counts[:-1] + _PSEUDO
     pair = counts[-1, :2] + np.array([[1.0, 0.5], [0.5, 1.0]])
     return PageModel(np.log(shown / shown.sum(axis=1, keepdims=True)), np.log(pair / pair.sum(axis=1, keepdims=True)))
