@@ -185,13 +185,51 @@ def _block_parts(row: dict) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
     return row["base"], rules.reshape(-1, 2), lengths, symbols
 
 
+def _part_starts(blocks: DataFrame) -> DataFrame:
+    """(part, part_start): how many ids lie before each part, one row per written file."""
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = blocks.groupBy("part").agg(F.sum("size").alias("part_size"))
+    return parts.select("part", F.coalesce(F.sum("part_size").over(earlier), F.lit(0)).alias("part_start"))
+
+
+def read_stretches(spark: SparkSession, path: str, stretches: DataFrame) -> DataFrame:
+    """The ids from `start` up to, but not including, `stop` among all ids of the token files.
+
+    Returns start, stop, at and ids: a row for each block that holds a part of the stretch,
+    which begins at position `at`. Only the symbols that cover it are expanded. token_index
+    tells where each document lies. Positions outside the files, and stretches that are
+    empty or have a null bound, give no row; repeated stretches count once.
+    """
+    blocks = spark.read.schema(BLOCKS).parquet(path)
+    placed = blocks.join(F.broadcast(_part_starts(blocks)), "part").select("part", "before", (F.col("part_start") + F.col("before")).alias("first"), "size")
+    # Blocks and stretches meet in cells of equal width; a pair counts in the cell where its overlap begins.
+    cell = lambda c: F.floor(c / BLOCK_IDS)
+    cells = lambda first, last: F.explode(F.sequence(cell(first), cell(last))).alias("cell")
+    held = placed.select("*", cells(F.col("first"), F.col("first") + F.col("size") - 1))
+    asked = stretches.select(F.col("start").cast("long"), F.col("stop").cast("long")).distinct()
+    total = F.lit(blocks.agg(F.sum("size")).first()[0] or 0)
+    asked = asked.filter("start < stop").withColumn("from", F.greatest("start", F.lit(0))).filter(F.col("from") < F.least("stop", total))
+    asked = asked.select("from", "start", "stop", cells(F.col("from"), F.least("stop", total) - 1))
+    met = asked.join(held, "cell").filter((F.col("from") < F.col("first") + F.col("size")) & (F.col("stop") > F.col("first")))
+    met = met.filter(F.col("cell") == cell(F.greatest("from", "first")))
+    met = met.select("part", "before", "start", "stop", "first", F.greatest("from", "first").alias("at"), F.least(F.col("stop"), F.col("first") + F.col("size")).alias("end"))
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                ids = read_ids(*_block_parts(row), row["at"] - row["first"], row["end"] - row["first"])
+                yield pa.record_batch([pa.array([v], kind) for v, kind in ((row["start"], pa.int64()), (row["stop"], pa.int64()), (row["at"], pa.int64()), (ids.astype(np.int64), pa.list_(pa.int64())))], names=["start", "stop", "at", "ids"])
+
+    found = met.join(blocks.select("part", "before", "base", "rules", "lengths", "symbols"), ["part", "before"])
+    return found.mapInArrow(parts, "start long, stop long, at long, ids array<long>")
+
+
 def token_index(spark: SparkSession, path: str) -> DataFrame:
     """Reads token files back: one row per document with its key, its start among all ids,
     its number of ids, and the checksum of those ids as little-endian 32-bit numbers."""
     blocks = spark.read.schema(BLOCKS).parquet(path)
-    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = blocks.groupBy("part").agg(F.sum("size").alias("part_size"))  # one row per written file
-    parts = parts.select("part", F.coalesce(F.sum("part_size").over(earlier), F.lit(0)).alias("part_start"))
+    parts = _part_starts(blocks)
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

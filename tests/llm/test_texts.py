@@ -15,7 +15,7 @@ from refinery.llm.page_text import fit_pages, main_text
 from refinery.llm.quality_additive import fit_quality, quality_of
 from refinery.llm.sentence_pieces import decoded, encoded
 from refinery.llm.source_mixing import mixed
-from refinery.llm.token_archive import compress, expand, read_ids, token_index, write_tokens
+from refinery.llm.token_archive import compress, expand, read_ids, read_stretches, token_index, write_tokens
 from refinery.llm.token_counts import token_count
 
 
@@ -44,6 +44,21 @@ def test_token_files_give_back_every_id(spark, documents, tokenizers, tmp_path):
         at += len(ids)
 
 
+def test_stretches_are_read_from_token_files(spark, documents, tokenizers, tmp_path, monkeypatch):
+    monkeypatch.setattr("refinery.llm.token_archive.BLOCK_IDS", 1000)
+    raw, path = tokenizer_bytes("byte_bpe_50k.json", tokenizers), str(tmp_path / "tokens")
+    lib = Tokenizer.from_str(raw.decode())
+    write_tokens(documents, path, raw, end_id=2)
+    ids = [i for d in documents.orderBy("doc_id").collect() for i in [*lib.encode(d.text or "", add_special_tokens=False).ids, 2]]
+    asked = [(0, len(ids)), (0, 1), (7, 1500), (7, 1500), (999, 1001), (len(ids) - 3, len(ids) + 50), (-5, 4), (3, 3), (len(ids), len(ids) + 1), (None, 5), (5, None)]
+    found = {}
+    for r in read_stretches(spark, path, spark.createDataFrame(asked, "start long, stop long")).orderBy("at").collect():
+        part = found.setdefault((r.start, r.stop), [])
+        assert r.at == max(r.start, 0) + len(part)
+        part += r.ids
+    assert found == {(a, b): ids[max(a, 0) : b] for a, b in asked if a is not None and b is not None and ids[max(a, 0) : b]}
+
+
 def test_any_stretch_of_a_compressed_block_can_be_read():
     rng = np.random.default_rng(1)
     for size, kinds in ((0, 1), (1, 1), (5000, 1), (5000, 3), (5000, 400)):
