@@ -76,6 +76,7 @@ def arrival_delay_stats(spark: SparkSession, folder: str) -> DataFrame:
         ["event_date"],
         "delay",
         {"median_delay": lambda n: ceil_fraction(n, 1, 2), "p99_delay": lambda n: ceil_fraction(n, 99, 100)},
+        step=1.0,
     )
     return q.select("event_date", F.col("n").alias("events"), "median_delay", "p99_delay", F.col("max_value").alias("max_delay"))
 
