@@ -16,9 +16,10 @@ from refinery.operators.clean import clean_orders
 from refinery.operators.clean import orders_clean as clean_feed
 from refinery.operators.enrich import catalog_clean
 from refinery.operators.jsonlines import key_sets, parse_lines
+from refinery.operators.matching import nearest_names
 from refinery.operators.stats import ceil_fraction, exact_quantiles
-from refinery.operators.upsert import current_orders, merge_into_table
-from refinery.sources.tables import read_table, scratch_dir
+from refinery.operators.upsert import current_orders, merge_into_table, order_versions
+from refinery.sources.tables import read_table, scratch_dir, stored
 
 
 def _line_total():
@@ -125,6 +126,13 @@ def unmatched_products(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def product_match_suggestions(spark: SparkSession, folder: str, max_distance: int = 3) -> DataFrame:
+    """For each ordered product without a catalog entry, the catalog product it was probably meant to be."""
+    unmatched = stored(unmatched_products(spark, folder).select("product", "order_rows"), "unmatched")
+    found = nearest_names(unmatched.select(F.col("product").alias("name")), _trimmed_products(common.catalog(spark, folder)).withColumnRenamed("product", "name"), max_distance)
+    return unmatched.join(found.withColumnRenamed("name", "product"), "product", "left")
+
+
 def catalog_orphans(spark: SparkSession, folder: str) -> DataFrame:
     """Catalog products that no order export mentions."""
     feed = _trimmed_products(common.order_feed(spark, folder))
@@ -235,10 +243,20 @@ def customer_name_variants(spark: SparkSession, folder: str) -> DataFrame:
 def silver_upsert_by_id(spark: SparkSession, folder: str, loads: int = 3) -> DataFrame:
     """One current cleaned row per order id, from a stored table into which the order files
     are merged in several loads; later files replace earlier versions."""
-    feed, table = common.order_feed(spark, folder), scratch_dir(spark, "current-orders")
+    return current_orders(spark, _merged_in_loads(spark, folder, loads, ("id",)))
+
+
+def order_version_history(spark: SparkSession, folder: str, loads: int = 3) -> DataFrame:
+    """Every version of each order with the time span in which it held, from a stored history
+    to which the order files are added in several loads."""
+    return order_versions(spark, _merged_in_loads(spark, folder, loads, ("id", "landed_at")))
+
+
+def _merged_in_loads(spark: SparkSession, folder: str, loads: int, by: tuple[str, ...]) -> str:
+    feed, table = common.order_feed(spark, folder), scratch_dir(spark, "orders")
     for load in range(loads):
-        merge_into_table(feed.filter(F.pmod(F.xxhash64("source_file"), F.lit(loads)) == load), table)
-    return current_orders(spark, table)
+        merge_into_table(feed.filter(F.pmod(F.xxhash64("source_file"), F.lit(loads)) == load), table, by=by)
+    return table
 
 
 # DuckDB statements of what two ingestion reports return; dates are UTC dates.

@@ -1,4 +1,4 @@
-"""Keep one current row per order id: later files replace earlier versions.
+"""Keep one current row per order id, or every version: later files replace earlier versions.
 
 The merge is a max over a total order (landed_at, source_file, raw text tuple), so it
 is associative, commutative and idempotent: applying files in any order, or one file
@@ -8,9 +8,12 @@ no id's versions are gathered in one place.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from refinery.operators.clean import clean_orders
 from refinery.sources.layers import replace_partitions
@@ -29,10 +32,11 @@ def _versioned(feed: DataFrame) -> DataFrame:
     return cleaned.filter(F.col("id").isNotNull()).withColumn("id", F.col("id").cast("string"))
 
 
-def _reduce(versions: DataFrame) -> DataFrame:
-    value = F.struct(*[F.col(c) for c in CURRENT_COLUMNS if c != "id"])
-    g = versions.groupBy("id").agg(F.max_by(value, F.col("_version")).alias("_row"), F.max("_version").alias("_version"))
-    return g.select("id", *[F.col(f"_row.{c}").alias(c) for c in CURRENT_COLUMNS if c != "id"], "_version")
+def _reduce(versions: DataFrame, by: Sequence[str] = ("id",)) -> DataFrame:
+    """The last version per id, or per id and landing time."""
+    others = [c for c in CURRENT_COLUMNS if c not in by]
+    g = versions.groupBy(*by).agg(F.max_by(F.struct(*others), F.col("_version")).alias("_row"), F.max("_version").alias("_version"))
+    return g.select(*[c if c in by else F.col(f"_row.{c}").alias(c) for c in CURRENT_COLUMNS], "_version")
 
 
 def latest_per_id(feed: DataFrame) -> DataFrame:
@@ -51,14 +55,15 @@ def merge_files(current: DataFrame | None, feed_rows: DataFrame) -> DataFrame:
     return _reduce(current.unionByName(incoming))
 
 
-def merge_into_table(feed_rows: DataFrame, path: str, buckets: int = 64) -> None:
+def merge_into_table(feed_rows: DataFrame, path: str, buckets: int = 64, by: Sequence[str] = ("id",)) -> None:
     """Merge new feed rows into the table of current orders stored at path, made if missing.
 
     Ids are dealt out to bucket folders. Only the buckets that the new rows fall into are
     read and rewritten; all other files stay as they are. `buckets` must not change later.
+    By id and landed_at, the table keeps every landed state of an order, for order_versions.
     """
     spark = feed_rows.sparkSession
-    incoming = stored(merge_files(None, feed_rows).withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")), "incoming")
+    incoming = stored(_reduce(_versioned(feed_rows), by).withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")), "incoming")
     touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]  # at most `buckets`
     try:
         current = spark.read.schema(incoming.schema).parquet(path).filter(F.col("bucket").isin(touched))
@@ -66,7 +71,7 @@ def merge_into_table(feed_rows: DataFrame, path: str, buckets: int = 64) -> None
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
         current = incoming.limit(0)
-    merged = _reduce(current.unionByName(incoming)).withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
+    merged = _reduce(current.unionByName(incoming), by).withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
     # Stored first: a run that fails while it writes has lost nothing.
     replace_partitions(stored(merged, "merged"), path, ["bucket"])
 
@@ -74,3 +79,19 @@ def merge_into_table(feed_rows: DataFrame, path: str, buckets: int = 64) -> None
 def current_orders(spark: SparkSession, path: str) -> DataFrame:
     """The current row of every order id in the stored table."""
     return spark.read.parquet(path).select(*CURRENT_COLUMNS)
+
+
+#: An order has a new version when one of these changes.
+VERSION_VALUES = ("customer_name", "product", "amount", "quantity", "status")
+
+
+def order_versions(spark: SparkSession, path: str) -> DataFrame:
+    """Every version of each order, from a table merged by id and landed_at.
+
+    A version holds from valid_from until valid_to, which is null for the current one.
+    States that land without a change belong to the version before them.
+    """
+    w, values = Window.partitionBy("id").orderBy("landed_at"), F.struct(*VERSION_VALUES)
+    states = spark.read.parquet(path).withColumn("_same", F.lag(values).over(w).eqNullSafe(values))
+    versions = states.filter(~F.col("_same")).withColumns({"version": F.row_number().over(w), "valid_to": F.lead("landed_at").over(w)})
+    return versions.select("id", "version", "customer_name", "product", "amount", "quantity", "total_price", "status", F.col("landed_at").alias("valid_from"), "valid_to")

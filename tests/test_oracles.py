@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 import duckdb
 import pytest
 
-from refinery.jobs import ingest, silver
+from refinery.jobs import customers, ingest, silver
 
 TABLES = ("order_feed", "product_catalog")
 
@@ -47,6 +47,7 @@ def con(folder):
         (silver.supplier_revenue, silver.SUPPLIER_REVENUE_SQL),
         (ingest.daily_landed_revenue, ingest.DAILY_LANDED_REVENUE_SQL),
         (ingest.file_load_stats, ingest.FILE_LOAD_STATS_SQL),
+        (customers.products_bought_together, customers.PRODUCTS_BOUGHT_TOGETHER_SQL),
     ],
 )
 def test_query_matches_sql(spark, con, folder, query, sql):
