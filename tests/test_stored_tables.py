@@ -11,6 +11,7 @@ from refinery.operators.jsonlines import json_orders, key_sets
 from refinery.operators.summary import customer_summary, run_totals
 from refinery.operators.upsert import CURRENT_COLUMNS, current_orders, latest_per_id, merge_into_table
 from refinery.sources.layers import SILVER_SCHEMA, archive_run, read_archive
+from refinery.sources.tables import checkpoint_root
 
 FEED = "id string, customer_name string, product string, amount string, quantity string, status string, source_file string, landed_at timestamp"
 
@@ -47,6 +48,17 @@ def test_files_merge_in_any_order_and_touch_only_their_buckets(spark, workdir):
     assert len(before - set(glob.glob(f"{workdir}/one/bucket=*/*.parquet"))) == 1
 
 
+def test_a_merge_writes_each_row_once(spark, workdir):
+    def files_written() -> int:
+        return len(glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/**/*.parquet", recursive=True))
+
+    before = files_written()
+    row = spark.createDataFrame([("o1", "Ann", "Lamp", "2.50", "2", None, "a")], FEED.rsplit(",", 1)[0])
+    merge_into_table(row.withColumn("landed_at", F.lit("2026-01-01").cast("timestamp")), f"{workdir}/orders", buckets=4)
+    assert files_written() == before and len(glob.glob(f"{workdir}/orders/bucket=*/*.parquet")) == 1
+    assert [(r.id, r.total_price) for r in current_orders(spark, f"{workdir}/orders").collect()] == [("o1", 5.0)]
+
+
 def test_frequent_products_from_merged_summaries(spark):
     feed = spark.range(30000).select(
         F.when(F.col("id") % 50 == 0, " Lamp ").when(F.col("id") % 7 == 0, F.lit("")).otherwise(F.concat(F.lit("p"), F.col("id"))).alias("product"),
