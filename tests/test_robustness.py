@@ -9,6 +9,7 @@ from refinery.functions.numbers import average_cents, cents
 from refinery.operators.events import match_events, validate_events
 from refinery.operators.identity import connected_components
 from refinery.operators.ranking import global_position
+from refinery.sources import files
 from refinery.sources.files import discover_raw
 
 
@@ -23,6 +24,27 @@ def test_every_data_file_is_read_whatever_lies_beside_it(spark, tmp_path):
     assert sorted((int(r.id), r.customer_name) for r in rows) == [(1, 'Lee "Bo", Ann'), (2, "Kim"), (3, "Ada")]
 
 
+def test_many_small_files_give_the_same_rows(spark, tmp_path, monkeypatch):
+    raw = tmp_path / "raw"
+    raw.mkdir()
+    (raw / "a[1].csv").write_text("\ufeffid,customer_name,product\n1,Ann,Lamp\nid,customer_name,product\n")
+    (raw / "b.CSV").write_bytes(b"\r\nid,customer_name,product\r\n2,Bo,Pen\r\n3,Cy")
+    (raw / "empty.csv").write_text("")
+    (raw / "head.csv").write_text("id,customer_name,product\n")
+    (raw / "large.csv").write_text("id,customer_name,product\n" + "7,Di,Rug\n" * 40)
+    (raw / "old.csv").write_text("id,customer_id,product\n4,C-1,Desk\n")
+    (raw / "j.json").write_text('{"id": 5, "customer_name": "Ed", "product": "Lamp"}\n\n[1]\n')
+    (raw / "notes.txt").write_text("id,customer_name,product\n6,No,No\n")
+    found = lambda: sorted((str(r.id), str(r.customer_name), str(r["product"])) for r in discover_raw(spark, str(tmp_path)).collect())
+    apart = found()
+    assert len(apart) == 2 + 2 + 40 + 1 + 2
+    monkeypatch.setattr(files, "MANY_FILES", 1)
+    monkeypatch.setattr(files, "LARGE_FILE", 300)
+    assert found() == apart
+    read = discover_raw(spark, str(tmp_path)).inputFiles()
+    assert [p.rsplit("/", 1)[1] for p in read if "/raw/" in p] == ["large.csv"]
+
+
 def test_file_with_brackets_in_the_root_folder_is_read(spark, tmp_path):
     (tmp_path / "a[1].csv").write_text("id\n7\n")
     assert [r.id for r in discover_raw(spark, str(tmp_path)).collect()] == [7]
