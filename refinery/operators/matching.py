@@ -32,12 +32,15 @@ def nearest_names(names: DataFrame, known: DataFrame, max_distance: int = 3) ->
     index = index.withColumn("piece", F.substring("known_form", start + 1, size))
 
     lengths = F.explode(F.sequence(F.greatest(F.lit(0), F.col("length") - d), F.col("length") + d)).alias("known_length")
-    probes = formed(names).select("name", "form", "length", lengths).select("*", numbered)
+    # Few names make many pieces, so they are dealt out to all tasks before that.
+    spread = formed(names).repartition(int(names.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    probes = spread.select("name", "form", "length", lengths).select("*", numbered)
     first, last = F.greatest(F.lit(0), start - d), F.least(start + d, F.col("length") - size)
-    probes = probes.select("*", size.alias("size"), F.explode(F.when(first <= last, F.sequence(first, last))).alias("at"))
-    probes = probes.select("name", "form", "known_length", "part", F.substring("form", F.col("at") + 1, F.col("size")).alias("piece")).distinct()
+    pieces = F.transform(F.when(first <= last, F.sequence(first, last)), lambda at: F.substring("form", at + 1, size))
+    probes = probes.select("name", "form", "known_length", "part", F.explode(F.array_distinct(pieces)).alias("piece"))
 
-    pairs = probes.join(index, ["known_length", "part", "piece"])
+    # Pieces are many more than their names let Spark expect: too many to broadcast.
+    pairs = probes.join(index.hint("merge"), ["known_length", "part", "piece"])
     pairs = pairs.select("name", "suggestion", F.levenshtein("form", "known_form", d).alias("distance")).filter("distance >= 0")
     best = pairs.groupBy("name").agg(F.min(F.struct("distance", "suggestion")).alias("best"))
     return best.select("name", "best.suggestion", "best.distance")
