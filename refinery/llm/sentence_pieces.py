@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Iterable
 from functools import lru_cache
 
 import ahocorasick
@@ -26,40 +27,47 @@ SPACE = "▁"  # how pieces write a space
 _LETTER, _OTHER = r"[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F\u0370-\u052F]", r"[\x00-\x40\x5B-\x60\x7B-\x7F]"
 _STRETCH = re.compile(f"{SPACE}*(?:{_LETTER}++(?={_OTHER}|{SPACE}|$)|{_OTHER}++(?={_LETTER}|{SPACE}|$)|[^{SPACE}]+|$)")
 _ACROSS = re.compile(f"{_LETTER}{_OTHER}|{_OTHER}{_LETTER}|[^{SPACE}]{SPACE}")
-#: So many segmentations of short stretches are remembered, which takes 50 MB at most.
-_KNOWN, _KNOWN_CHARS = 1 << 18, 32
+#: So many segmentations of short stretches are remembered, and so many pairs of pieces. They
+#: take 35 and 25 MB at most, in each of the workers that an executor runs side by side.
+_KNOWN, _KNOWN_CHARS, _PAIRS = 1 << 17, 32, 1 << 18
 
 
 class _Apart(dict):
     """Pairs of piece ids -> whether merging the characters of both ends in just these two
-    pieces. Filled as pairs come up; emptied when they take 50 MB."""
+    pieces. A pair is one number, its first id times the number of pieces plus its second.
+    Filled as pairs come up; emptied when there are too many."""
 
     def __init__(self, names: list[str], score: dict[str, float]):
         self.names, self.score = names, score
 
-    def __missing__(self, pair: tuple[int, int]) -> bool:
-        ends = [self.names[i] for i in pair]
+    def __missing__(self, pair: int) -> bool:
+        ends = [self.names[i] for i in divmod(pair, len(self.names))]
         parts = list("".join(ends))
         while pairs := [(-self.score[m], i) for i in range(len(parts) - 1) if (m := parts[i] + parts[i + 1]) in self.score]:
             i = min(pairs)[1]
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
-        if len(self) >= 1 << 18:
+        if len(self) >= _PAIRS:
             self.clear()
         self[pair] = parts == ends
         return self[pair]
 
 
-class PieceCodec:
-    """Encodes and decodes texts with one merge-based model without text normalisation."""
+def _special(lib: sentencepiece.SentencePieceProcessor) -> list[bool]:
+    return [lib.is_control(i) or lib.is_unknown(i) or lib.is_byte(i) or lib.is_unused(i) for i in range(lib.vocab_size())]
+
+
+def _byte_ids(lib: sentencepiece.SentencePieceProcessor) -> list[int]:
+    return [lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+
+
+class PieceEncoder:
+    """Encodes texts with one merge-based model without text normalisation."""
 
     def __init__(self, model: bytes):
         lib = sentencepiece.SentencePieceProcessor(model_proto=model)
-        special = [lib.is_control(i) or lib.is_unknown(i) or lib.is_byte(i) or lib.is_unused(i) for i in range(lib.vocab_size())]
+        special = _special(lib)
         self.names = [lib.id_to_piece(i) for i in range(lib.vocab_size())]
-        self.byte_ids = [lib.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.raw = [b"" if special[i] else name.replace(SPACE, " ").encode() for i, name in enumerate(self.names)]
-        for b, i in enumerate(self.byte_ids):
-            self.raw[i] = bytes([b])
+        self.byte_ids = _byte_ids(lib)
         self.pieces = ahocorasick.Automaton()
         for i, name in enumerate(self.names):
             if not special[i]:
@@ -72,11 +80,11 @@ class PieceCodec:
 
     def _segment(self, text: str) -> bytes:
         last = [0] * (len(text) + 1)  # the last piece of the best segmentation up to here; 0: none
-        apart = self.apart
+        apart, n = self.apart, len(self.names)
         for end, (size, piece) in self.pieces.iter(text):
             if not last[end + 1]:
                 before = last[end + 1 - size]
-                if not before or apart[before, piece]:
+                if not before or apart[before * n + piece]:
                     last[end + 1] = piece
         out, at = [], len(text)
         while at:
@@ -98,15 +106,31 @@ class PieceCodec:
             found = (self.known(p) if len(p) <= _KNOWN_CHARS else self._segment(p) for p in parts)
         return np.frombuffer(b"".join(found), dtype=np.int32)
 
-    def decode(self, ids: np.ndarray) -> str:
+
+class PieceDecoder:
+    """Gives back the texts of piece ids. It needs only each piece's bytes."""
+
+    def __init__(self, model: bytes):
+        lib = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.raw = [b"" if special else lib.id_to_piece(i).replace(SPACE, " ").encode() for i, special in enumerate(_special(lib))]
+        for b, i in enumerate(_byte_ids(lib)):
+            self.raw[i] = bytes([b])
+
+    def decode(self, ids: Iterable[int]) -> str:
         """The text of piece ids; bytes that form no character become U+FFFD."""
         return b"".join(map(self.raw.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
 
 
 @lru_cache(2)
-def codec(model: bytes) -> PieceCodec:
-    """The codec of a model file's content, built once in each worker."""
-    return PieceCodec(model)
+def encoder(model: bytes) -> PieceEncoder:
+    """The encoder of a model file's content, built once in each worker."""
+    return PieceEncoder(model)
+
+
+@lru_cache(2)
+def decoder(model: bytes) -> PieceDecoder:
+    """The same for the decoder."""
+    return PieceDecoder(model)
 
 
 def encoded(text: Column, model: bytes) -> Column:
@@ -114,8 +138,11 @@ def encoded(text: Column, model: bytes) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        ids = [codec(model).encode(t.as_py()) for t in texts]
-        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)], dtype=np.int32), np.concatenate([np.zeros(0, np.int32), *ids]))
+        ids, ends = array("i"), array("i", [0])  # ids of all texts are held once
+        for text in texts:
+            ids.frombytes(encoder(model).encode(text.as_py()).tobytes())
+            ends.append(len(ids))
+        return pa.ListArray.from_arrays(np.frombuffer(ends, np.int32), np.frombuffer(ids, np.int32))
 
     # Otherwise Spark would encode a text again for each use of its ids.
     return encode.asNondeterministic()(text)
@@ -126,6 +153,6 @@ def decoded(ids: Column, model: bytes) -> Column:
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        return pa.array((codec(model).decode(row.values.to_numpy(zero_copy_only=False) if row.is_valid else ()) for row in rows), pa.string())
+        return pa.array((decoder(model).decode(row.values.to_numpy(zero_copy_only=False).tolist() if row.is_valid else ()) for row in rows), pa.string())
 
     return decode(ids)

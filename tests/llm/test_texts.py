@@ -1,6 +1,7 @@
 """Tokenizers against their libraries, near-duplicates against all pairs, and the classifiers."""
 
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -13,7 +14,7 @@ from refinery.llm.language_mixture import fit_languages, infer_language, languag
 from refinery.llm.near_duplicates import near_duplicates, one_of_each, shingles
 from refinery.llm.page_text import fit_pages, main_text
 from refinery.llm.quality_additive import fit_quality, quality_of
-from refinery.llm.sentence_pieces import decoded, encoded
+from refinery.llm.sentence_pieces import decoded, encoded, encoder
 from refinery.llm.source_mixing import mixed
 from refinery.llm.token_archive import compress, expand, read_ids, read_stretches, token_index, write_tokens
 from refinery.llm.token_counts import token_count
@@ -26,6 +27,16 @@ def test_pieces_equal_the_library_and_decode_to_the_text(documents, tokenizers):
     assert all(r.ids == lib.encode(r.text or "") and r.back == (r.text or "") for r in rows)
 
 
+def test_what_an_encoder_remembers_of_many_words_stays_small(tokenizers):
+    found = encoder.__wrapped__(tokenizer_bytes("piece_bpe_32k.model", tokenizers))
+    tracemalloc.start()
+    for i in range(250):  # made-up words, all different
+        found.encode(" ".join(f"word{chr(97 + j % 26)}{i * 1000 + j}" for j in range(1000)))
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 35 << 20
+
+
 def test_token_counts_equal_the_library(documents, tokenizers):
     raw = tokenizer_bytes("word_bpe_49k.json", tokenizers)
     lib = Tokenizer.from_str(raw.decode())
