@@ -19,7 +19,7 @@ from refinery.llm.sentence_pieces import decoded, encoded
 from refinery.llm.source_mixing import mixed
 from refinery.llm.token_archive import token_index, write_tokens
 from refinery.llm.token_counts import token_count
-from refinery.llm.toxicity import fit_toxicity, toxicity_of
+from refinery.llm.toxicity import fit_toxicity, with_toxicity
 from refinery.llm.vector_duplicates import linked_vectors
 from refinery.llm.vector_search import nearest_vectors
 from refinery.sources.tables import read_table, scratch_dir
@@ -99,5 +99,5 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity score of every document, learned from four fifths of the labels."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     model = fit_toxicity(docs, labels.filter(fold(F.col("doc_id"), 5) != 0))
-    scored = docs.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), toxicity_of(F.col("text"), model).alias("score"))
+    scored = with_toxicity(docs.select("doc_id", "text", (fold(F.col("doc_id"), 5) == 0).alias("held_out")), model, name="score").drop("text")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -17,7 +17,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -36,7 +36,8 @@ DISCOUNT, STRENGTH = 1.5, 5.0
 SHARED_DISCOUNT = 0.75
 #: Evidence of a word up to here is put down to its topic or language.
 MARGIN = 2.0
-#: At most so many beginnings with evidence are used, those most frequent in toxic texts.
+#: Up to so many beginnings with evidence are sent to every task; a larger table is joined
+#: with the words of the texts instead.
 MOST_STEMS = 1 << 20
 #: One labelled text in so many isn't counted and serves to turn evidence into probabilities.
 SET_APART = 5
@@ -71,12 +72,14 @@ def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 @dataclass(frozen=True)
 class ToxicityModel:
     """Evidence of beginnings, as last known one (`more`) and as the whole stem (`whole`),
-    and the line from a text's mean evidence to the logit of its score."""
+    and the line from a text's mean evidence to the logit of its score. Evidence that is too
+    large to be sent to tasks stays in `table`, with the same columns."""
 
     whole: dict[str, float]
     more: dict[str, float]
     slope: float = 1.0
     intercept: float = 0.0
+    table: DataFrame | None = None
 
     def word_evidence(self, stem: str) -> float:
         for size in range(len(stem), 0, -1):
@@ -85,8 +88,14 @@ class ToxicityModel:
         return 0.0
 
 
+#: Added to a text's mean evidence, so that texts without any have a logarithm too.
+_FLOOR = 0.001
+
+
 def _evidence(model: ToxicityModel, text: Column) -> Column:
-    """The logarithm of the texts' mean word evidence; texts without any get that of a small constant."""
+    """The logarithm of the texts' mean word evidence."""
+    if model.table is not None:
+        raise ValueError("this model's evidence is a table: use with_toxicity")
 
     class Known(dict):
         def __missing__(self, stem: str) -> float:
@@ -100,11 +109,36 @@ def _evidence(model: ToxicityModel, text: Column) -> Column:
         known = Known()
         for texts in batches:
             found = map(stems, texts)  # one text's words at a time
-            yield pd.Series([math.log(sum(map(known.__getitem__, f)) / max(len(f), 1) + 0.001) for f in found], dtype=float)
+            yield pd.Series([math.log(sum(map(known.__getitem__, f)) / max(len(f), 1) + _FLOOR) for f in found], dtype=float)
 
     return evidence(text)
 
 
+def _stems_of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(row, text) -> (row, stem, n), a few texts at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 100):
+            some = batch.slice(at, 100)
+            found = [(row, stem, n) for row, text in zip(*(c.to_pylist() for c in some.columns)) for stem, n in Counter(stems(text)).items()]
+            if found:
+                rows, words, counts = zip(*found)
+                yield pa.record_batch([pa.array(rows, pa.int64()), pa.array(words, pa.string()), pa.array(counts, pa.int64())], names=["row", "stem", "n"])
+
+
+def _with_evidence(docs: DataFrame, model: ToxicityModel, text: str, name: str) -> DataFrame:
+    """The rows with the logarithm of their text's mean word evidence as a further column."""
+    if model.table is None:
+        return docs.withColumn(name, _evidence(model, F.col(text)))
+    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "texts")
+    words = stored(rows.select("row", f"doc.{text}").mapInArrow(_stems_of_rows, "row long, stem string, n long"), "words")
+    parts = words.select("stem").distinct().select("stem", F.explode(F.sequence(F.lit(1), F.length("stem"))).alias("size"))
+    parts = parts.withColumn("start", F.substring("stem", F.lit(1), F.col("size"))).join(model.table, "start")
+    value = F.when(F.col("size") == F.length("stem"), F.col("whole")).otherwise(F.col("more"))
+    worth = parts.groupBy("stem").agg((F.max_by(value, "size") - MARGIN).alias("worth")).filter("worth > 0")
+    sums = words.join(worth, "stem", "left").groupBy("row").agg((F.sum(F.col("n") * F.coalesce("worth", F.lit(0.0))) / F.sum("n")).alias("mean"))
+    return rows.join(sums, "row", "left").select("doc.*", F.log(F.coalesce("mean", F.lit(0.0)) + _FLOOR).alias(name))
+
+
 def _beginnings(counts: DataFrame) -> DataFrame:
     """Stem counts -> counts of all beginnings, with the beginning one letter shorter."""
     sizes = F.explode(F.sequence(F.lit(1), F.length("stem"))).alias("size")
@@ -163,16 +197,30 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", key:
     apart = F.pmod(F.xxhash64("key"), F.lit(SET_APART)) == 0
     counts = texts.filter(~apart).select("toxic", "text").mapInArrow(_count_stems, "stem string, toxic long, plain long")
     found = _stem_evidence(counts.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("plain").alias("plain")))
-    rows = found.orderBy(F.desc("toxic"), "start").limit(MOST_STEMS).toPandas()
-    model = ToxicityModel(dict(zip(rows["start"], rows["whole"])), dict(zip(rows["start"], rows["more"])))
-    measured = texts.filter(apart).select("toxic", F.round(_evidence(model, F.col("text")), 2).alias("x"))
+    found = stored(found.select("start", "whole", "more"), "known-beginnings")
+    if found.count() > MOST_STEMS:
+        model = ToxicityModel({}, {}, table=found)
+    else:
+        rows = found.toPandas()
+        model = ToxicityModel(dict(zip(rows["start"], rows["whole"])), dict(zip(rows["start"], rows["more"])))
+    measured = _with_evidence(texts.filter(apart).select("toxic", "text"), model, "text", "x").select("toxic", F.round("x", 2).alias("x"))
     bins = measured.groupBy("x").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).orderBy("x").toPandas()
     slope, intercept = _logistic_line(*(bins[c].to_numpy(dtype=float) for c in ("x", "n", "toxic")))
     if not bins["toxic"].sum():
         slope, intercept = 1.0, 3.0  # evidence of 0.05 a word is even odds
-    return ToxicityModel(model.whole, model.more, slope, intercept)
+    return replace(model, slope=slope, intercept=intercept)
+
+
+def _probability(evidence: Column, model: ToxicityModel) -> Column:
+    return 1 / (1 + F.exp(-(model.slope * evidence + model.intercept)))
 
 
 def toxicity_of(text: Column, model: ToxicityModel) -> Column:
-    """The probability, from 0 to 1, that a text is toxic. Null counts as empty."""
-    return 1 / (1 + F.exp(-(model.slope * _evidence(model, text) + model.intercept)))
+    """The probability, from 0 to 1, that a text is toxic. Null counts as empty. For models
+    whose evidence can be sent to tasks; with_toxicity takes any."""
+    return _probability(_evidence(model, text), model)
+
+
+def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", name: str = "toxicity") -> DataFrame:
+    """The rows with the probability that their text is toxic as a further column."""
+    return _with_evidence(docs, model, text, name).withColumn(name, _probability(F.col(name), model))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from refinery.llm import conversation_trie, ranked_search
 from refinery.llm.conversation_trie import SlotTable, prefix_trie
 from refinery.llm.ranked_search import best_documents, terms
-from refinery.llm.toxicity import fit_toxicity, stems, toxicity_of
+from refinery.llm.toxicity import fit_toxicity, stems, toxicity_of, with_toxicity
 
 TERM = re.compile("[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
 
@@ -120,3 +120,19 @@ def test_toxic_words_are_known_by_their_stem(spark, documents):
     blank = fit_toxicity(docs, labels.limit(0))
     assert all(r.s < 0.5 for r in docs.select(toxicity_of(F.col("text"), blank).alias("s")).collect())
     assert stems("It's a LONGWORD") == ["it$", "s$", "a$", "longwo"] and stems(None) == []
+
+
+def test_evidence_too_large_for_tasks_gives_the_same_scores(spark, documents, monkeypatch):
+    insults = ["zurg", "qxil", "vompf"]  # made up for this test
+    texts = [(i, f"Calm words about day{i % 7} " * 3 + (insults[i % 3] if i % 4 == 0 else "")) for i in range(240)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").unionByName(documents.select(F.col("doc_id") + 1000, "text").toDF("doc_id", "text"))
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(240)], "doc_id long, toxic int")
+
+    def scores() -> dict:
+        return {r.doc_id: r.toxicity for r in with_toxicity(docs, fit_toxicity(docs, labels)).collect()}
+
+    sent = scores()
+    monkeypatch.setattr("refinery.llm.toxicity.MOST_STEMS", 3)
+    joined = scores()
+    assert sent.keys() == joined.keys() and all(abs(sent[k] - joined[k]) < 1e-6 for k in sent)
+    assert all((joined[i] >= 0.5) == (i % 4 == 0) for i in range(240))
