@@ -36,6 +36,8 @@ TREES, HEAD, TAIL = 24, 3, 4
 BLOCK_SHINGLES = 1 << 20
 #: So many documents whose shingles are the most common in a region are compared first.
 CENTRES = 64
+#: Up to so many keys of documents to drop are sent to every task.
+KEYS_SENT = 2_000_000
 _rng = np.random.default_rng(5)
 _FACTOR = _rng.integers(1, 1 << 32, TREES * (HEAD + TAIL), dtype=np.uint32) | np.uint32(1)
 _OFFSET = _rng.integers(0, 1 << 32, TREES * (HEAD + TAIL), dtype=np.uint32)
@@ -228,6 +230,8 @@ def one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     found = stored(near_duplicates(docs, key, text).filter(F.col(key).isNotNull()), "near-duplicates")
     per_key = found.groupBy(F.col(key).alias("k")).agg(F.max("kept").alias("kept"), F.count("*").alias("times"))
     rows = docs.select(F.struct("*").alias("doc"), F.col(key).cast("long").alias("k"))
-    single = rows.join(per_key.filter("times > 1 or not kept"), "k", "left_anti")
-    repeated = rows.join(per_key.filter("times > 1 and kept"), "k", "left_semi").dropDuplicates(["k"])
+    # Whole documents are shuffled only where a list of keys is too long to send to every task.
+    keys = lambda which: broadcast_if_small(stored(per_key.filter(which).select("k"), "keys"), KEYS_SENT)
+    single = rows.join(keys("times > 1 or not kept"), "k", "left_anti")
+    repeated = rows.join(keys("times > 1 and kept"), "k", "left_semi").dropDuplicates(["k"])
     return single.union(repeated).select("doc.*")

@@ -5,10 +5,12 @@ import tracemalloc
 import zlib
 
 import numpy as np
+import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import refinery.llm.near_duplicates as near_duplicates_module
 from refinery.llm.common import tokenizer_bytes
 from refinery.llm.language_mixture import fit_languages, infer_language, language_of
 from refinery.llm.near_duplicates import near_duplicates, one_of_each, shingles
@@ -104,6 +106,19 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == sorted(set(root)) and kept.columns == ["doc_id", "text", "kept"]
 
 
+@pytest.mark.parametrize("sent", [0, near_duplicates_module.KEYS_SENT])
+def test_whole_documents_are_shuffled_only_for_long_lists_of_keys(spark, monkeypatch, sent):
+    monkeypatch.setattr(near_duplicates_module, "KEYS_SENT", sent)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = one_of_each(spark.createDataFrame([(3, "a b c"), (1, "a b c"), (2, "d"), (2, "d"), (None, "d")], "doc_id long, text string"))
+        assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, "d"), (1, "a b c"), (2, "d")]
+        assert ("SortMergeJoin" in kept._jdf.queryExecution().executedPlan().toString()) == (sent == 0)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_an_original_is_linked_with_all_its_copies(spark):
     rng, words = random.Random(8), [f"w{i}" for i in range(5000)]
     texts = [rng.choices(words, k=200)]
