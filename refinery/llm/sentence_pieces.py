@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -30,6 +30,8 @@ _ACROSS = re.compile(f"{_LETTER}{_OTHER}|{_OTHER}{_LETTER}|[^{SPACE}]{SPACE}")
 #: So many segmentations of short stretches are remembered, and so many pairs of pieces. They
 #: take 35 and 25 MB at most, in each of the workers that an executor runs side by side.
 _KNOWN, _KNOWN_CHARS, _PAIRS = 1 << 17, 32, 1 << 18
+#: From so many ids on, a worker hands them back to Spark before it encodes the next text.
+_PORTION = 1 << 19
 
 
 class _Apart(dict):
@@ -133,16 +135,25 @@ def decoder(model: bytes) -> PieceDecoder:
     return PieceDecoder(model)
 
 
+def encode_batches(batches: Iterable[pa.Array], model: bytes) -> Iterator[pa.Array]:
+    """Piece ids of each text, in order. Ids take more room than their texts, so those of a
+    batch are handed on in portions: each ends with the text that brings it to _PORTION ids."""
+    for texts in batches:
+        ids, ends = array("i"), array("i", [0])
+        for i, text in enumerate(texts, 1):
+            ids.frombytes(encoder(model).encode(text.as_py()).tobytes())
+            ends.append(len(ids))
+            if len(ids) >= _PORTION or i == len(texts):
+                yield pa.ListArray.from_arrays(np.frombuffer(ends, np.int32), np.frombuffer(ids, np.int32))
+                ids, ends = array("i"), array("i", [0])
+
+
 def encoded(text: Column, model: bytes) -> Column:
     """Each whole text as an array of piece ids; null counts as empty."""
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        ids, ends = array("i"), array("i", [0])  # ids of all texts are held once
-        for text in texts:
-            ids.frombytes(encoder(model).encode(text.as_py()).tobytes())
-            ends.append(len(ids))
-        return pa.ListArray.from_arrays(np.frombuffer(ends, np.int32), np.frombuffer(ids, np.int32))
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return encode_batches(batches, model)
 
     # Otherwise Spark would encode a text again for each use of its ids.
     return encode.asNondeterministic()(text)

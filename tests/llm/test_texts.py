@@ -5,6 +5,7 @@ import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from refinery.llm.language_mixture import fit_languages, infer_language, languag
 from refinery.llm.near_duplicates import near_duplicates, one_of_each, shingles
 from refinery.llm.page_text import fit_pages, main_text
 from refinery.llm.quality_additive import fit_quality, quality_of
-from refinery.llm.sentence_pieces import decoded, encoded, encoder
+from refinery.llm.sentence_pieces import decoded, encode_batches, encoded, encoder
 from refinery.llm.source_mixing import mixed
 from refinery.llm.token_archive import compress, expand, read_ids, read_stretches, token_index, write_tokens
 from refinery.llm.token_counts import token_count
@@ -39,6 +40,15 @@ def test_what_an_encoder_remembers_of_many_words_stays_small(tokenizers):
     assert held < 35 << 20
 
 
+def test_ids_of_many_long_texts_are_handed_on_in_portions(tokenizers):
+    model = tokenizer_bytes("piece_bpe_32k.model", tokenizers)
+    texts = ["one two" + " one two" * 99_999] * 7 + [None, ""]
+    portions = list(encode_batches([pa.array(texts), pa.array([], pa.string())], model))
+    assert [len(p) for p in portions] == [3, 3, 3]
+    want = encoder(model).encode("one two").tolist() * 100_000
+    assert [ids for p in portions for ids in p.to_pylist()] == [want] * 7 + [[], []]
+
+
 def test_token_counts_equal_the_library(documents, tokenizers):
     raw = tokenizer_bytes("word_bpe_49k.json", tokenizers)
     lib = Tokenizer.from_str(raw.decode())
